@@ -10,6 +10,33 @@ from plantline.plans import inputs
 from plantline.sources.settings import mean_allow_lists
 from plantline.sources.tables import JOINED_SENSORS
 
+# Sliding means stated in SQL over the decoded readings and the settings:
+# each reading counts in the two windows ending at the next two minute marks.
+SLIDING_MEAN_SQL = """
+SELECT r.topic, r.label, (r.ts_s // 60 + o.k) * 60 AS window_end,
+       CASE WHEN bool_or(isnan(r.value)) THEN CAST('NaN' AS FLOAT) ELSE CAST(avg(r.value) AS FLOAT) END AS mean,
+       CAST(count(*) AS INTEGER) AS n
+FROM decode_readings r
+JOIN sensor_settings s ON s.sensor_type = r.topic AND s.mean_enabled
+CROSS JOIN (VALUES (1), (2)) o(k)
+WHERE list_contains(s.mean_labels, r.label)
+GROUP BY r.topic, r.label, (r.ts_s // 60 + o.k) * 60
+"""
+
+# Two-hour windows every hour, same input.
+SLIDING_MEAN_HOURLY_SQL = SLIDING_MEAN_SQL.replace("60", "3600")
+
+# Non-overlapping two-minute windows, same input.
+TUMBLING_MEAN_SQL = """
+SELECT r.topic, r.label, (r.ts_s // 120 + 1) * 120 AS window_end,
+       CASE WHEN bool_or(isnan(r.value)) THEN CAST('NaN' AS FLOAT) ELSE CAST(avg(r.value) AS FLOAT) END AS mean,
+       CAST(count(*) AS INTEGER) AS n
+FROM decode_readings r
+JOIN sensor_settings s ON s.sensor_type = r.topic AND s.mean_enabled
+WHERE list_contains(s.mean_labels, r.label)
+GROUP BY ALL
+"""
+
 
 def mean_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the mean job keeps: mean-enabled sensors, allow-listed labels."""

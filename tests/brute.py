@@ -12,6 +12,19 @@ import pyarrow.parquet as pq
 SENSOR_TOPICS = ("pressure", "temperature", "humidity", "vibration", "flowRate")
 
 
+def arrow(df: pd.DataFrame):
+    """Arrow table of a pandas frame keeping NaN as NaN (not null), for DuckDB."""
+    import pyarrow as pa
+
+    cols = {}
+    for c in df.columns:
+        if df[c].dtype.kind == "f":
+            cols[c] = pa.array(df[c].to_numpy(), from_pandas=False)
+        else:
+            cols[c] = pa.array(df[c].tolist()) if df[c].dtype == object else pa.array(df[c])
+    return pa.table(cols)
+
+
 def read(data_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
