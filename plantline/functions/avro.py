@@ -163,7 +163,8 @@ def decode_columns(
     replaced by U+FFFD), plus ``{prefix}_status`` (0 when every field was read,
     else the first failure) and ``{prefix}_end`` (1-based position after the
     record, so the record fills the value exactly when it equals length + 1).
-    Each field is read in two projections so positions never nest.
+    Each field is read in a few small projections so positions never nest,
+    and only the branches for the types that occur at a slot are generated.
     Returns the frame and the number of slots.
     """
     slots = max((len(v) for v in layouts.values()), default=0)
@@ -174,67 +175,79 @@ def decode_columns(
         st, F.when(F.col(layout).isNotNull(), F.lit(OK))
     )
     for k in range(slots):
+        kinds = {lv[k].type for lv in layouts.values() if k < len(lv)}
         code = None
         for lid, lv in layouts.items():
             if k < len(lv):
                 c = F.col(layout) == lid
                 t = F.lit(_TYPE_CODES[lv[k].type])
                 code = F.when(c, t) if code is None else code.when(c, t)
-        names = [f"{prefix}_{x}{k}" for x in ("t", "a", "b", "r", "z", "vl", "vv", "lo", "hi")]
-        tc, a, b, r, z, vl, vv, lo, hi = names
+        names = [f"{prefix}_{x}{k}" for x in ("t", "a", "b", "r", "z", "vl", "vv", "lo", "hi", "ok", "np")]
+        tc, a, b, r, z, vl, vv, lo, hi, okc, npc = names
         p = F.col(pos)
+        has_var = bool(kinds & {"long", "int", "string", "bytes"})
+        has_str = bool(kinds & {"string", "bytes"})
+        has_float = "float" in kinds
+        has_double = "double" in kinds
         df = df.withColumn(tc, F.when(F.col(st) == OK, code))
         live = F.col(tc).isNotNull()
         is_var = F.col(tc) <= 3
-        df = df.withColumn(a, F.when(live, _chunk(v, p, 5))).withColumn(
-            b, F.when(live & is_var, _chunk(v, p + 5, 5))
-        )
-        # Varint fields: length (null when no byte ends it) and packed bits.
-        df = df.withColumn(r, F.when(live & is_var, _varint_len(F.col(a), F.col(b), 10))).withColumn(
-            z, F.when(live & is_var, _varint_bits(F.col(a), F.col(b)))
-        )
-        max_bytes = F.when(F.col(tc) == 1, F.lit(5)).otherwise(F.lit(10))
-        df = df.withColumn(vl, F.when(F.col(r) <= max_bytes, F.col(r)))
-        df = df.withColumn(vv, F.when(F.col(vl).isNotNull(), _zigzag(F.col(z), F.col(vl))))
-        # Fixed-width fields: little-endian 32-bit words.
-        df = df.withColumn(lo, F.when(live & (F.col(tc) >= 4) & (F.col(tc) <= 5), _swap32(F.shiftright(F.col(a), 8))))
-        df = df.withColumn(hi, F.when(live & (F.col(tc) == 5), _swap32(_chunk(v, p + 4, 4))))
-        avail = n - p + 1
-        str_start = p + F.col(vl)
-        str_len = F.col(vv)
         is_str = (F.col(tc) == 2) | (F.col(tc) == 3)
+        df = df.withColumn(a, F.when(live, _chunk(v, p, 5)))
+        if has_var:
+            df = df.withColumn(b, F.when(live & is_var, _chunk(v, p + 5, 5)))
+            df = df.withColumn(r, F.when(live & is_var, _varint_len(F.col(a), F.col(b), 10)))
+            df = df.withColumn(z, F.when(F.col(r).isNotNull(), _varint_bits(F.col(a), F.col(b))))
+            max_bytes = F.when(F.col(tc) == 1, F.lit(5)).otherwise(F.lit(10))
+            df = df.withColumn(vl, F.when(F.col(r) <= max_bytes, F.col(r)))
+            df = df.withColumn(vv, F.when(F.col(vl).isNotNull(), _zigzag(F.col(z), F.col(vl))))
+        if has_float or has_double:
+            df = df.withColumn(lo, F.when(live & ~is_var, _swap32(F.shiftright(F.col(a), 8))))
+        if has_double:
+            df = df.withColumn(hi, F.when(live & (F.col(tc) == 5), _swap32(_chunk(v, p + 4, 4))))
+        avail = n - p + 1
+        status = F.when(~live, F.col(st))
+        new_pos = F.when(~live, p)
+        if has_var:
+            str_start = p + F.col(vl)
+            str_len = F.col(vv)
+            status = status.when(is_var & F.col(vl).isNull(), F.lit(BAD_VARINT)).when(
+                is_var & (F.col(vl) > avail), F.lit(ENDS_EARLY)
+            )
+            if has_str:
+                status = status.when(is_str & (str_len < 0), F.lit(BAD_LENGTH)).when(
+                    is_str & (str_start + str_len - 1 > n), F.lit(ENDS_EARLY)
+                )
+                new_pos = new_pos.when(is_str, str_start + str_len)
+            new_pos = new_pos.when(is_var, p + F.col(vl))
         fixed = F.when(F.col(tc) == 4, 4).when(F.col(tc) == 5, 8).when(F.col(tc) == 6, 1)
-        status = (
-            F.when(~live, F.col(st))
-            .when(is_var & F.col(vl).isNull(), F.lit(BAD_VARINT))
-            .when(is_var & (F.col(vl) > avail), F.lit(ENDS_EARLY))
-            .when(is_str & (str_len < 0), F.lit(BAD_LENGTH))
-            .when(is_str & (str_start + str_len - 1 > n), F.lit(ENDS_EARLY))
-            .when(~is_var & (fixed > avail), F.lit(ENDS_EARLY))
-            .otherwise(F.lit(OK))
-        )
-        new_pos = (
-            F.when(~live, p)
-            .when(is_str, str_start + str_len)
-            .when(is_var, p + F.col(vl))
-            .otherwise(p + fixed)
-        )
-        df = df.withColumn(f"{prefix}_ok{k}", live & (status == OK)).withColumn(f"{prefix}_np{k}", new_pos)
+        status = status.when(~is_var & (fixed > avail), F.lit(ENDS_EARLY)).otherwise(F.lit(OK))
+        new_pos = new_pos.otherwise(p + fixed)
+        df = df.withColumn(okc, live & (status == OK)).withColumn(npc, new_pos)
         df = df.withColumn(st, status)
-        good = F.col(f"{prefix}_ok{k}")
-        keep = [c for c in df.columns if c not in names and c not in (pos, f"{prefix}_np{k}", f"{prefix}_ok{k}")]
+        good = F.col(okc)
+        longs = F.lit(None).cast("long")
+        if has_var:
+            longs = F.when(good & (F.col(tc) <= 1), F.col(vv))
+        if "boolean" in kinds:
+            flag = F.shiftright(F.col(a), 32).bitwiseAND(F.lit(255))
+            longs = longs.when(good & (F.col(tc) == 6), flag) if has_var else F.when(good & (F.col(tc) == 6), flag)
+        doubles = F.lit(None).cast("double")
+        if has_float:
+            doubles = F.when(good & (F.col(tc) == 4), _float_from_bits(F.col(lo)))
+        if has_double:
+            dv = _double_from_words(F.col(lo), F.col(hi))
+            doubles = doubles.when(good & (F.col(tc) == 5), dv) if has_float else F.when(good & (F.col(tc) == 5), dv)
+        strings = F.lit(None).cast("string")
+        if has_str:
+            strings = F.when(good & is_str, F.make_valid_utf8(v.substr(str_start, str_len).cast("string")))
+        keep = [c for c in df.columns if c not in names and c != pos]
         df = df.select(
             *keep,
-            F.when(good & (F.col(tc) <= 1), F.col(vv))
-            .when(good & (F.col(tc) == 6), F.shiftright(F.col(a), 32).bitwiseAND(F.lit(255)))
-            .alias(f"{prefix}_l{k}"),
-            F.when(good & (F.col(tc) == 4), _float_from_bits(F.col(lo)))
-            .when(good & (F.col(tc) == 5), _double_from_words(F.col(lo), F.col(hi)))
-            .alias(f"{prefix}_d{k}"),
-            F.when(good & is_str, F.make_valid_utf8(v.substr(str_start, str_len).cast("string"))).alias(
-                f"{prefix}_s{k}"
-            ),
-            F.col(f"{prefix}_np{k}").alias(pos),
+            longs.alias(f"{prefix}_l{k}"),
+            doubles.alias(f"{prefix}_d{k}"),
+            strings.alias(f"{prefix}_s{k}"),
+            F.col(npc).alias(pos),
         )
     df = df.withColumnRenamed(pos, f"{prefix}_end")
     return df, slots

@@ -167,3 +167,29 @@ def reactor_readings(messages: DataFrame, registry: Registry) -> DataFrame:
     """Valid reactor gas readings with their three mole fractions."""
     df = classify_records(messages, registry, REACTOR_TOPICS, REACTOR_FIELDS, keep=("key", "arrival"))
     return distinct_records(df).where(F.col("reason").isNull()).drop("reason")
+
+
+def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
+    """Sensor records read as the shipped jobs read them.
+
+    Bytes from position 6 on are read with the latest schema of the topic's
+    subject, whatever id the header names, and trailing bytes are ignored.
+    ``ok`` is false when the record ends early or has a bad length or varint;
+    misrouted or garbage records may still decode to nonsense.
+    """
+    topics = list(topics)
+    latest = {t: registry.latest(f"{t}-value") for t in topics}
+    entries = {e.schema_id: e for e in latest.values()}
+    layouts, layout_of = _layouts(entries)
+    topic_layout = {t: layout_of[e.schema_id] for t, e in latest.items()}
+    df = messages.where(F.col("topic").isin(topics) & F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "value"
+    )
+    df = df.dropDuplicates(IDENTITY)
+    df = df.withColumn("_layout", _case(F.col("topic"), topic_layout))
+    df, _ = avro.decode_columns(df, "value", "_layout", layouts)
+    ok = F.col("_avro_status") == avro.OK
+    out = [F.col("topic"), F.col("partition"), F.col("offset"), ok.alias("ok")]
+    for name, (pick, kind) in READING_FIELDS.items():
+        out.append(F.when(ok, avro.leaf_value(layouts, "_layout", pick, kind)).alias(name))
+    return df.select(*out).select("topic", "partition", "offset", "ok", "label", "ts_s", "value")
