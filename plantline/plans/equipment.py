@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.functions.workspace import stable_dir
+from plantline.functions.workspace import fresh_dir, stable_dir
 from plantline.operators import equipment as ops
 from plantline.plans import inputs
 from plantline.sources.tables import INSPECTIONS, JOINED_SENSORS, read_table
@@ -87,7 +88,13 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_state_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
     """Fit the state model on every labelled sample and save it for scoring."""
     path = path or model_path(spark, data_dir)
-    model = ops.state_pipeline().fit(examples(spark, data_dir))
+    # The estimators each pass over the examples; keep them instead of
+    # re-running the decode and join for every stage.
+    train = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = ops.state_pipeline().fit(train)
+    finally:
+        train.unpersist()
     model.write().save(path)
     return model
 
@@ -104,7 +111,13 @@ def load_state_model(spark: SparkSession, data_dir: str, path: str | None = None
 def train_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the state model; the model fitted on all labels is saved."""
     load_state_model(spark, data_dir)
-    return ops.held_out_predictions(examples(spark, data_dir))
+    ex = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    out = ops.held_out_predictions(ex)
+    # Predictions are written so the examples can be released.
+    path = fresh_dir(spark, "state-model-holdout")
+    out.write.parquet(path)
+    ex.unpersist()
+    return spark.read.parquet(path)
 
 
 def equipment_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from plantline.plans import inputs
 from plantline.sources.tables import SCHEMAS, SENSOR_TOPICS, read_messages, read_table
 
 # Start of the replay window used by ``replay_from_time``.
-REPLAY_START = "2026-03-16 00:00:00"
+REPLAY_START = "2026-03-16 00:00:00+00:00"
 
 # Per topic and partition: record count, offset range, gaps and arrival range,
 # stated in SQL over the raw broker records.
@@ -42,7 +42,7 @@ WHERE m."offset" >= s.start_offset
 TRACE_REDELIVERIES_SQL = """
 WITH recs AS (
   SELECT DISTINCT topic, "partition", "offset",
-         decode(list_filter(headers, h -> h.key = 'trace')[1].value) AS trace
+         decode(list_filter(headers, lambda h: h.key = 'trace')[1].value) AS trace
   FROM sensor_messages
 )
 SELECT topic, trace, count(*) AS n, min("offset") AS first_offset, max("offset") AS last_offset
@@ -98,8 +98,13 @@ def trace_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_from(messages: DataFrame, start: str) -> DataFrame:
-    """Records from each partition's first offset arriving at or after ``start``."""
-    start_ts = F.to_timestamp(F.lit(start))
+    """Records from each partition's first offset arriving at or after ``start``.
+
+    ``start`` is timestamp text with its zone offset.  A topic reader does
+    the same with starting offsets by timestamp; here the start offset of
+    each (topic, partition) is found with one small aggregate.
+    """
+    start_ts = F.lit(start).cast("timestamp")
     starts = messages.where(F.col("timestamp") >= start_ts).groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset")
     )
@@ -148,7 +153,8 @@ def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quarantined records per topic and reason, by broker arrival date."""
     q = records.quarantined(read_messages(spark, data_dir), inputs.registry(spark, data_dir))
-    return q.groupBy("topic", "reason", F.to_date("arrival").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
+    return q.groupBy("topic", "reason", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,63 @@
+"""Per-group cooldown walk used inside streaming state functions.
+
+This module only uses pandas, and is shipped to Python workers by value,
+so executors need no copy of the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+NORMAL, WARNING, CRITICAL = "NORMAL", "WARNING", "CRITICAL"
+STATE_SCHEMA = "last_warning long, last_critical long"
+OUT_COLUMNS = ["topic", "partition", "offset", "label", "ts_s", "value", "level"]
+ORDER = ["ts_s", "arrival", "partition", "offset"]
+
+
+def walk(frame: pd.DataFrame, cooldown: float | None, timers: dict) -> pd.DataFrame:
+    """Apply the cooldown rules to one group's readings in event order.
+
+    NORMAL clears both timers; a breach fires when its level has no timer,
+    there is no cooldown, or a full cooldown has passed; only a fired alert
+    moves its own level's timer.  ``timers`` is updated in place.
+    """
+    frame = frame.sort_values(ORDER, kind="mergesort")
+    keep = []
+    for ts, level in zip(frame["ts_s"].to_numpy(), frame["level"].to_numpy()):
+        if level == NORMAL:
+            timers[WARNING] = None
+            timers[CRITICAL] = None
+            keep.append(False)
+            continue
+        last = timers[level]
+        fire = last is None or cooldown is None or ts - last >= cooldown
+        if fire:
+            timers[level] = int(ts)
+        keep.append(fire)
+    return frame[keep]
+
+
+def state_function(idle_ms: int | None):
+    """``applyInPandasWithState`` function keeping the two timers per group."""
+
+    def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frame = pd.concat(list(frames), ignore_index=True)
+        timers = {WARNING: None, CRITICAL: None}
+        if state.exists:
+            w, c = state.get
+            timers = {WARNING: None if pd.isna(w) else int(w), CRITICAL: None if pd.isna(c) else int(c)}
+        cd = frame["cooldown_s"].iloc[0]
+        cooldown = None if pd.isna(cd) else float(cd)
+        fired = walk(frame, cooldown, timers)
+        state.update((timers[WARNING], timers[CRITICAL]))
+        if idle_ms:
+            state.setTimeoutDuration(idle_ms)
+        if len(fired):
+            yield fired[OUT_COLUMNS]
+
+    return fn
