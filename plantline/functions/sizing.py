@@ -20,3 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it arrives in fewer splits.
+
+    Decoding is CPU-bound; a source that yields fewer partitions than the
+    cluster has cores (one small file, one row group) would leave cores idle.
+    On a large input there are more splits than cores and this is a no-op,
+    so the extra round-robin exchange only happens on small inputs.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions import avro
+from plantline.functions.sizing import spread_thin_scan
 from plantline.sources.registry import Registry, SchemaEntry
 from plantline.sources.tables import REACTOR_TOPICS, SENSOR_TOPICS
 
@@ -87,14 +88,13 @@ def classify_records(
     layouts, layout_of = _layouts(entries)
 
     v = F.col("value")
-    df = messages.where(F.col("topic").isin(topics)).select(
-        "topic",
-        "partition",
-        "offset",
-        "key",
-        "value",
+    raw = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    if "headers" in keep:
+        raw.append("headers")
+    df = spread_thin_scan(messages.where(F.col("topic").isin(topics)).select(*raw))
+    df = df.select(
+        *[c for c in raw if c != "timestamp"],
         F.col("timestamp").alias("arrival"),
-        "headers",
         F.when(F.octet_length(v) >= 5, header_schema_id(v)).alias("schema_id"),
     )
     df = df.withColumn("_subject", _case(F.col("schema_id"), all_ids))
@@ -185,7 +185,7 @@ def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TO
     df = messages.where(F.col("topic").isin(topics) & F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "value"
     )
-    df = df.dropDuplicates(IDENTITY)
+    df = spread_thin_scan(df).dropDuplicates(IDENTITY)
     df = df.withColumn("_layout", _case(F.col("topic"), topic_layout))
     df, _ = avro.decode_columns(df, "value", "_layout", layouts)
     ok = F.col("_avro_status") == avro.OK
