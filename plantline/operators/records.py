@@ -73,13 +73,20 @@ def classify_records(
     fields=READING_FIELDS,
     keep=("key", "arrival", "headers"),
     keep_raw: bool = False,
+    watermark: str | None = None,
 ) -> DataFrame:
-    """Every record of ``topics`` with its ``reason`` (null when valid).
+    """Every record of ``topics``, once, with its ``reason`` (null when valid).
 
     Valid records carry the decoded ``fields``; the schema is the one the
     record's own id names, which must belong to subject ``<topic>-value``.
-    Repeats are not removed here.  ``keep_raw`` adds the stored bytes as
-    ``raw_value``.
+    ``keep_raw`` adds the stored bytes as ``raw_value``.
+
+    Verbatim repeats (same topic, partition, offset) are removed right after
+    decoding.  On a stream, pass ``watermark``: the repeats are then removed
+    within an event-time watermark (column ``event_time``) so the state stays
+    bounded.  Removing repeats here also stops Catalyst from pushing later
+    filters on decoded fields into the decode projections, where inlining
+    would multiply the expression tree.
     """
     topics = list(topics)
     subjects = [f"{t}-value" for t in topics]
@@ -119,18 +126,11 @@ def classify_records(
     out += [F.col("schema_id"), reason.alias("reason")]
     for name, (pick, kind) in fields.items():
         out.append(F.when(good, avro.leaf_value(layouts, "_layout", pick, kind)).alias(name))
-    return df.select(*out)
-
-
-def distinct_records(classified: DataFrame) -> DataFrame:
-    """One row per broker record identity.
-
-    Verbatim repeats share ``(topic, partition, offset)``.  Removing them
-    before any filter on decoded fields also keeps Catalyst from pushing such
-    filters into the decode projections, where inlining would multiply the
-    expression tree.
-    """
-    return classified.dropDuplicates(IDENTITY)
+    df = df.select(*out)
+    if watermark is None:
+        return df.dropDuplicates(IDENTITY)
+    df = df.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", watermark)
+    return df.dropDuplicates([*IDENTITY, "event_time"])
 
 
 def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
@@ -140,7 +140,7 @@ def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPI
     arrival.  Redelivered records at other offsets stay: they are readings.
     """
     df = classify_records(messages, registry, topics, READING_FIELDS, keep=("key", "arrival"))
-    df = distinct_records(df).where(F.col("reason").isNull())
+    df = df.where(F.col("reason").isNull())
     return df.select(
         "topic",
         "partition",
@@ -157,7 +157,7 @@ def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPI
 def quarantined(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
     """Records that cannot be decoded, with the first reason, one per record."""
     df = classify_records(messages, registry, topics, {}, keep=("key", "arrival"), keep_raw=True)
-    df = distinct_records(df).where(F.col("reason").isNotNull())
+    df = df.where(F.col("reason").isNotNull())
     return df.select(
         "topic", "partition", "offset", "key", F.col("raw_value").alias("value"), "schema_id", "reason", "arrival"
     )
@@ -166,7 +166,7 @@ def quarantined(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -
 def reactor_readings(messages: DataFrame, registry: Registry) -> DataFrame:
     """Valid reactor gas readings with their three mole fractions."""
     df = classify_records(messages, registry, REACTOR_TOPICS, REACTOR_FIELDS, keep=("key", "arrival"))
-    return distinct_records(df).where(F.col("reason").isNull()).drop("reason")
+    return df.where(F.col("reason").isNull()).drop("reason")
 
 
 def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
@@ -185,11 +185,12 @@ def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TO
     df = messages.where(F.col("topic").isin(topics) & F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "value"
     )
-    df = spread_thin_scan(df).dropDuplicates(IDENTITY)
+    df = spread_thin_scan(df)
     df = df.withColumn("_layout", _case(F.col("topic"), topic_layout))
     df, _ = avro.decode_columns(df, "value", "_layout", layouts)
     ok = F.col("_avro_status") == avro.OK
     out = [F.col("topic"), F.col("partition"), F.col("offset"), ok.alias("ok")]
     for name, (pick, kind) in READING_FIELDS.items():
         out.append(F.when(ok, avro.leaf_value(layouts, "_layout", pick, kind)).alias(name))
-    return df.select(*out).select("topic", "partition", "offset", "ok", "label", "ts_s", "value")
+    df = df.select(*out).select("topic", "partition", "offset", "ok", "label", "ts_s", "value")
+    return df.dropDuplicates(IDENTITY)

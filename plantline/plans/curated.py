@@ -38,7 +38,6 @@ def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     order = list(reversed(batches)) + batches[:1]
     for i, (day, batch) in enumerate(order):
         cls = records.classify_records(batch, registry, SENSOR_TOPICS, keep=("key",), keep_raw=True)
-        cls = records.distinct_records(cls)
         cls.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine/day={day}")
         good = cls.where(F.col("reason").isNull()).select(
             "topic", "partition", "offset", "key", "label", "ts_s", "value", F.col("raw_value").alias("payload")

@@ -56,7 +56,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = records.classify_records(
         read_messages(spark, data_dir), inputs.registry(spark, data_dir), keep=("key", "arrival", "headers"), keep_raw=True
     )
-    return records.distinct_records(cls)
+    return cls
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = records.classify_records(
         read_messages(spark, data_dir), inputs.registry(spark, data_dir), keep=("key",), keep_raw=True
     )
-    valid = records.distinct_records(cls).where(F.col("reason").isNull())
+    valid = cls.where(F.col("reason").isNull())
     first = F.min_by(F.struct("partition", "offset", "label", "ts_s", "value"), F.struct("partition", "offset"))
     out = valid.groupBy("topic", "key", "raw_value").agg(first.alias("_r"), F.count(F.lit(1)).alias("copies"))
     return out.select("topic", "_r.partition", "_r.offset", "key", "_r.label", "_r.ts_s", "_r.value", "copies")

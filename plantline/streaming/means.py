@@ -21,11 +21,9 @@ WATERMARK = "60 seconds"
 
 def decoded_stream(messages: DataFrame, registry: Registry, topics, watermark: str = WATERMARK) -> DataFrame:
     """Valid readings of a message stream with event time and watermark."""
-    cls = records.classify_records(messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"))
-    cls = cls.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", watermark)
-    # Repeats are dropped before filtering on decoded fields, so the filter is
-    # not pushed into (and inlined through) the decode projections.
-    cls = cls.dropDuplicates(["topic", "partition", "offset", "event_time"])
+    cls = records.classify_records(
+        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=watermark
+    )
     return cls.where(F.col("reason").isNull()).drop("reason")
 
 
