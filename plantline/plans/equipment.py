@@ -13,6 +13,27 @@ from plantline.plans import inputs
 from plantline.sources.tables import INSPECTIONS, JOINED_SENSORS, read_table
 
 
+# The four-way key join stated in SQL over the decoded readings.
+SENSOR_JOIN_SQL = """
+SELECT p.key, p."offset" AS p_offset, t."offset" AS t_offset, h."offset" AS h_offset, v."offset" AS v_offset,
+       p.label AS equipment_type, to_timestamp(p.ts_s) AS event_ts,
+       CAST(p.value AS FLOAT) AS pressure, CAST(t.value AS FLOAT) AS temperature,
+       CAST(h.value AS FLOAT) AS humidity, CAST(v.value AS FLOAT) AS vibration
+FROM decode_readings p
+JOIN decode_readings t ON t.key = p.key AND t.topic = 'temperature'
+JOIN decode_readings h ON h.key = p.key AND h.topic = 'humidity'
+JOIN decode_readings v ON v.key = p.key AND v.topic = 'vibration'
+WHERE p.topic = 'pressure'
+"""
+
+# The same join keeping readings within 180 s of the pressure reading.
+SENSOR_JOIN_TIME_BOUND_SQL = SENSOR_JOIN_SQL.replace(
+    "WHERE p.topic = 'pressure'",
+    "WHERE p.topic = 'pressure' AND abs(t.ts_s - p.ts_s) <= 180 AND abs(h.ts_s - p.ts_s) <= 180 "
+    "AND abs(v.ts_s - p.ts_s) <= 180",
+)
+
+
 def joined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.readings(spark, data_dir, JOINED_SENSORS)
 
