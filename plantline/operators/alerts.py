@@ -70,7 +70,9 @@ def _carry(rows: DataFrame, group: list[str], summaries: dict[str, F.Column]) ->
     )
 
 
-def cooldown_alerts(levels: DataFrame, group=("topic", "label"), bucket_s: int = BUCKET_S) -> DataFrame:
+def cooldown_alerts(
+    levels: DataFrame, group=("topic", "label"), bucket_s: int = BUCKET_S, checkpoint: bool = True
+) -> DataFrame:
     """Emitted alerts among ``levels`` rows (one row per alert, same columns).
 
     ``levels`` needs ``topic, partition, offset, ts_s, arrival, level,
@@ -120,6 +122,10 @@ def cooldown_alerts(levels: DataFrame, group=("topic", "label"), bucket_s: int =
             | ((F.col("ts_s") - last_same["ts"]) >= F.col("cooldown_s"))
         ).alias("_restart"),
     )
+    if checkpoint and not breaches.isStreaming:
+        # Steps 2 and 3 read the breaches twice; materialise them once in the
+        # checkpoint folder rather than re-running step 1 for each read.
+        breaches = breaches.checkpoint()
 
     # 2. Segment: the latest restart of the same level at or before the breach.
     upto = Window.partitionBy(*group, "_bucket").orderBy("_ok").rowsBetween(Window.unboundedPreceding, 0)

@@ -10,8 +10,15 @@ from plantline.sources.settings import read_settings
 from plantline.sources.tables import SENSOR_TOPICS, read_messages
 
 
+_REGISTRIES: dict[tuple[str, str], Registry] = {}
+
+
 def registry(spark: SparkSession, data_dir: str) -> Registry:
-    return load_registry(spark, data_dir)
+    """The registry snapshot of ``data_dir``, read once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _REGISTRIES:
+        _REGISTRIES[key] = load_registry(spark, data_dir)
+    return _REGISTRIES[key]
 
 
 def readings(spark: SparkSession, data_dir: str, topics=SENSOR_TOPICS) -> DataFrame:

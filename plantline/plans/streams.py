@@ -70,12 +70,11 @@ def mean_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(spark, q, "mean-arrivals")
 
 
-def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> DataFrame:
-    """Alerts in arrival order where a label's timers expire between idle batches.
+def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 3_600_000) -> DataFrame:
+    """Alerts in arrival order where a label's timers expire after an idle hour.
 
-    With a processing-time timeout, a label that receives nothing in a
-    micro-batch loses its timers once the timeout has passed, so its next
-    breach alerts again.
+    A label whose latest reading is more than ``idle_ms`` of event time behind
+    the watermark loses its timers, so its next breach alerts again.
     """
     levels = _level_stream(spark, data_dir, _arrival_stream(spark, data_dir))
     out = alert_stream_ops.alert_stream(levels, idle_timeout_ms=idle_ms)
