@@ -6,7 +6,7 @@ from brute import decoded, level_of, read
 from plantline.operators import alerts as ops
 from plantline.plans import alerts
 
-# Golden sequence: pressure on one label, warning 39, critical 42.
+# Golden sequence, made up for the test: pressure on one label, warning 39, critical 42.
 GOLDEN = [
     (0, 38.0), (10, 39.0), (20, 40.0), (30, 42.0), (40, 43.0), (50, 41.0), (619, 40.0),
     (620, 40.0), (639, 44.0), (640, 44.0), (650, 30.0), (660, 43.0), (670, 40.0),
