@@ -193,18 +193,25 @@ def decode_columns(
         live = F.col(tc).isNotNull()
         is_var = F.col(tc) <= 3
         is_str = (F.col(tc) == 2) | (F.col(tc) == 3)
-        df = df.withColumn(a, F.when(live, _chunk(v, p, 5)))
+        # Columns of one projection depend only on the previous ones.
+        step = {a: F.when(live, _chunk(v, p, 5))}
+        if has_var:
+            step[b] = F.when(live & is_var, _chunk(v, p + 5, 5))
+        if has_double:
+            step[hi] = F.when(live & (F.col(tc) == 5), _swap32(_chunk(v, p + 4, 4)))
+        df = df.withColumns(step)
+        step = {}
+        if has_var:
+            step[r] = F.when(live & is_var, _varint_len(F.col(a), F.col(b), 10))
+            step[z] = F.when(live & is_var, _varint_bits(F.col(a), F.col(b)))
+        if has_float or has_double:
+            step[lo] = F.when(live & ~is_var, _swap32(F.shiftright(F.col(a), 8)))
+        if step:
+            df = df.withColumns(step)
         if has_var:
-            df = df.withColumn(b, F.when(live & is_var, _chunk(v, p + 5, 5)))
-            df = df.withColumn(r, F.when(live & is_var, _varint_len(F.col(a), F.col(b), 10)))
-            df = df.withColumn(z, F.when(F.col(r).isNotNull(), _varint_bits(F.col(a), F.col(b))))
             max_bytes = F.when(F.col(tc) == 1, F.lit(5)).otherwise(F.lit(10))
             df = df.withColumn(vl, F.when(F.col(r) <= max_bytes, F.col(r)))
             df = df.withColumn(vv, F.when(F.col(vl).isNotNull(), _zigzag(F.col(z), F.col(vl))))
-        if has_float or has_double:
-            df = df.withColumn(lo, F.when(live & ~is_var, _swap32(F.shiftright(F.col(a), 8))))
-        if has_double:
-            df = df.withColumn(hi, F.when(live & (F.col(tc) == 5), _swap32(_chunk(v, p + 4, 4))))
         avail = n - p + 1
         status = F.when(~live, F.col(st))
         new_pos = F.when(~live, p)
@@ -223,8 +230,7 @@ def decode_columns(
         fixed = F.when(F.col(tc) == 4, 4).when(F.col(tc) == 5, 8).when(F.col(tc) == 6, 1)
         status = status.when(~is_var & (fixed > avail), F.lit(ENDS_EARLY)).otherwise(F.lit(OK))
         new_pos = new_pos.otherwise(p + fixed)
-        df = df.withColumn(okc, live & (status == OK)).withColumn(npc, new_pos)
-        df = df.withColumn(st, status)
+        df = df.withColumns({okc: live & (status == OK), npc: new_pos, st: status})
         good = F.col(okc)
         longs = F.lit(None).cast("long")
         if has_var:
