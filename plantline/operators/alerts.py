@@ -122,7 +122,7 @@ def cooldown_alerts(
             | ((F.col("ts_s") - last_same["ts"]) >= F.col("cooldown_s"))
         ).alias("_restart"),
     )
-    if checkpoint and not breaches.isStreaming:
+    if checkpoint and not breaches.isStreaming and breaches.sparkSession.sparkContext.getCheckpointDir():
         # Steps 2 and 3 read the breaches twice; materialise them once in the
         # checkpoint folder rather than re-running step 1 for each read.
         breaches = breaches.checkpoint()
