@@ -18,7 +18,7 @@ from plantline.sources.settings import alert_rules
 from plantline.sources.tables import SENSOR_TOPICS, read_message_stream, read_messages
 from plantline.streaming import alerts as alert_stream_ops
 from plantline.streaming import joins, means
-from plantline.streaming.runner import drain
+from plantline.streaming.runner import drain, drain_and_stop
 
 
 def mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,13 @@ def mean_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(spark, q, "mean-arrivals")
 
 
-def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 3_600_000) -> DataFrame:
-    """Alerts in arrival order where a label's timers expire after an idle hour.
+def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> DataFrame:
+    """Alerts in arrival order where an idle label's timers expire.
 
-    A label whose latest reading is more than ``idle_ms`` of event time behind
-    the watermark loses its timers, so its next breach alerts again.
+    Records arrive one day per micro-batch; a label that receives nothing for
+    ``idle_ms`` of processing time loses its timers, so its next breach
+    alerts again.
     """
     levels = _level_stream(spark, data_dir, _arrival_stream(spark, data_dir))
     out = alert_stream_ops.alert_stream(levels, idle_timeout_ms=idle_ms)
-    return drain(spark, out, "alert-expiry").withColumn("expiry_ms", F.lit(idle_ms))
+    return drain_and_stop(spark, out, "alert-expiry").withColumn("expiry_ms", F.lit(idle_ms))

@@ -5,10 +5,10 @@ them in event order and walks the cooldown rules from the timers left by the
 previous batch.  Readings must reach the function whether they breach or
 not, because a NORMAL reading re-arms both timers.  By default the state
 never expires, as in the shipped job; ``idle_timeout_ms`` drops a label's
-timers once the event-time watermark is that far past its latest reading, so
-its next breach alerts again.  (An event-time timeout fires only when the
-watermark moves, so a drained stream stops; a processing-time timeout would
-keep running empty micro-batches.)  Micro-batch size is bounded by the source options (files or
+timers after that much processing time without readings, so its next breach
+alerts again.  A processing-time timeout keeps the query running empty
+micro-batches, so such a query is drained with ``processAllAvailable`` and
+stopped rather than run with an ``availableNow`` trigger.  Micro-batch size is bounded by the source options (files or
 offsets per trigger), which bounds what one group holds in memory.
 """
 
@@ -33,9 +33,7 @@ def alert_stream(levels: DataFrame, group=("topic", "label"), idle_timeout_ms: i
     for g in group:
         if g not in cols:
             cols.append(g)
-    if "event_time" in levels.columns:
-        cols.append("event_time")
-    timeout = GroupStateTimeout.EventTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
     return levels.select(*cols).groupBy(*[F.col(g) for g in group]).applyInPandasWithState(
         cooldown_state.state_function(idle_timeout_ms), OUT_SCHEMA, cooldown_state.STATE_SCHEMA, "append", timeout
     )

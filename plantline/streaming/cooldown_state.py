@@ -43,8 +43,7 @@ def state_function(idle_ms: int | None):
     """``applyInPandasWithState`` function keeping the two timers per group.
 
     With ``idle_ms`` the group's state expires (and is dropped, emitting
-    nothing) when the event-time watermark passes its latest reading by that
-    many milliseconds.
+    nothing) after that much processing time without readings.
     """
 
     def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -61,10 +60,7 @@ def state_function(idle_ms: int | None):
         fired = walk(frame, cooldown, timers)
         state.update((timers[WARNING], timers[CRITICAL]))
         if idle_ms:
-            # Expire once the event-time watermark passes the group's latest
-            # reading by the idle time.
-            latest_ms = int(frame["ts_s"].max()) * 1000
-            state.setTimeoutTimestamp(max(latest_ms + idle_ms, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutDuration(idle_ms)
         if len(fired):
             yield fired[OUT_COLUMNS]
 
