@@ -22,7 +22,7 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECE_START = re.compile(r" (?=\S)")
 
 # Estimated bytes that one Python worker may spend on remembered parts.
-MEMORY = 256 << 20
+MEMORY = 320 << 20
 _ENTRY = 190
 
 _encoders: dict[str, PartEncoder] = {}

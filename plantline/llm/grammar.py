@@ -33,7 +33,7 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS) -> bytes:
         chosen = _frequent(pairs)
         if not len(chosen):
             break
-        rule = _rule_of(pairs, chosen, symbols, bits)
+        rule = _rule_of(chosen, symbols, bits)
         at = np.flatnonzero(rule >= 0)
         at = at[_every_other(at)]
         used, number = np.unique(rule[at], return_inverse=True)
@@ -88,18 +88,20 @@ def _frequent(pairs: np.ndarray) -> np.ndarray:
     return np.sort(ordered[starts[often]])
 
 
-def _rule_of(pairs: np.ndarray, chosen: np.ndarray, symbols: np.ndarray, bits: int) -> np.ndarray:
+def _rule_of(chosen: np.ndarray, symbols: np.ndarray, bits: int) -> np.ndarray:
     """Index into ``chosen`` of the pair at each position, or -1."""
     top = int(symbols.max()) + 1
-    starts, ends = np.zeros(top, bool), np.zeros(top, bool)
-    starts[chosen >> bits] = True
-    ends[chosen & ((1 << bits) - 1)] = True
-    maybe = np.flatnonzero(starts[symbols[:-1]] & ends[symbols[1:]])
-    found = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-    rule = np.full(len(pairs), -1, np.int32)
-    hit = chosen[found] == pairs[maybe]
-    rule[maybe[hit]] = found[hit]
-    return rule
+    sides = []
+    for side in (chosen >> bits, chosen & ((1 << bits) - 1)):
+        # Symbols that no chosen pair has on this side share number 0.
+        number = np.zeros(top, np.int32)
+        distinct = np.unique(side)
+        number[distinct] = np.arange(1, len(distinct) + 1)
+        sides.append((number, number[side], len(distinct) + 1))
+    (left, chosen_left, _), (right, chosen_right, width) = sides
+    table = np.full((int(chosen_left.max()) + 1) * width, -1, np.int32)
+    table[chosen_left * width + chosen_right] = np.arange(len(chosen))
+    return table[(left * width)[symbols[:-1]] + right[symbols[1:]]]
 
 
 def _every_other(at: np.ndarray) -> np.ndarray:
