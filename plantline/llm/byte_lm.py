@@ -30,7 +30,9 @@ from plantline.llm.saved import saved
 
 END = b"\n"
 COMMON_SHARE = 2.0**-21
-LOT_CHARS = 8 << 20
+# Characters that a task counts, and scores, at once.
+COUNTED_CHARS = 4 << 20
+SCORED_CHARS = 1 << 20
 # Distinct words a task counts before it hands them on.
 _COUNTED_WORDS = 1 << 19
 
@@ -44,14 +46,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _lots(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[tuple]]:
     for batch in batches:
         rows = list(zip(*(c.to_pylist() for c in batch.columns)))
-        yield from encoding.in_lots(rows, [len(row[0] or "") for row in rows], LOT_CHARS)
+        yield from encoding.in_lots(rows, [len(row[0] or "") for row in rows], most)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lot in _lots(batches):
+    for lot in _lots(batches, COUNTED_CHARS):
         keys, _ = context_tree.grams([b" ".join(words_of(text)) + END for (text,) in lot])
         keys, n = context_tree.count(keys)
         # The two nearest bytes of context, which all deeper nodes of a branch share.
@@ -84,7 +86,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def handed_on() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-    for lot in _lots(batches):
+    for lot in _lots(batches, COUNTED_CHARS):
         for (text,) in lot:
             counts.update(words_of(text))
             counts[END] += 1
@@ -111,7 +113,7 @@ def score_texts(docs: DataFrame, tree: context_tree.Tree, vocabulary: DataFrame,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shipped.value
         row = TaskContext.get().partitionId() << 40
-        for lot in _lots(batches):
+        for lot in _lots(batches, SCORED_CHARS):
             words = [words_of(text) for text, _ in lot]
             scores = model.log10([b" ".join(w) + END for w in words])
             columns: list[list] = [[], [], [], [], []]
