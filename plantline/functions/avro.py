@@ -223,9 +223,10 @@ def decode_columns(
             )
             if has_str:
                 status = status.when(is_str & (str_len < 0), F.lit(BAD_LENGTH)).when(
-                    is_str & (str_start + str_len - 1 > n), F.lit(ENDS_EARLY)
+                    is_str & (str_len > n - str_start + 1), F.lit(ENDS_EARLY)
                 )
-                new_pos = new_pos.when(is_str, str_start + str_len)
+                # A length that does not fit is refused above; it must not overflow here.
+                new_pos = new_pos.when(is_str, F.try_add(str_start, str_len))
             new_pos = new_pos.when(is_var, p + F.col(vl))
         fixed = F.when(F.col(tc) == 4, 4).when(F.col(tc) == 5, 8).when(F.col(tc) == 6, 1)
         status = status.when(~is_var & (fixed > avail), F.lit(ENDS_EARLY)).otherwise(F.lit(OK))

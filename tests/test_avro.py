@@ -71,6 +71,7 @@ CASES = [
     (_frame(18, _body(1704067200, "pump", 40.5) + b"\x00"), "malformed"),
     (_frame(18, b"\xff" * 11), "malformed"),
     (_frame(18, _varint(5) + _varint(-3) + b"abc"), "malformed"),
+    (_frame(18, _varint(5) + _varint(2**63 - 1) + b"abc"), "malformed"),
     (_frame(18, _body(1704067200, "pump", 40.5)), None),
     (_frame(1, _body(1704067200, "pump", 1.95, "<f")), None),
     (_frame(18, _body(-7, "Pümp ", float("nan"))), None),
