@@ -83,3 +83,14 @@ def test_correlation_nulls(spark, odd_dir):
         assert r.n >= 1
         if r.n < 2:
             assert r.corr is None
+
+
+def test_training_takes_any_number_of_labels(spark):
+    # Made-up samples under a thousand labels, as junk text gives.
+    from plantline.operators import equipment as ops
+
+    rows = [(f"junk {i}", 1.0 * i, 2.0, 3.0, float(i % 2), ("normal", "worn")[i % 2]) for i in range(1000)]
+    examples = spark.createDataFrame(rows, f"equipment_type string, {', '.join(f'{c} double' for c in ops.FEATURES)}, state string")
+    model = ops.state_pipeline().fit(examples)
+    right = ops._to_state(model, examples).where("state = predicted_state").count()
+    assert right > 950
