@@ -30,7 +30,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.functions.sizing import broadcast_if_small
 
 NORMAL, WARNING, CRITICAL = "NORMAL", "WARNING", "CRITICAL"
 LEVEL_RANK = {NORMAL: 0, WARNING: 1, CRITICAL: 2}
@@ -45,7 +44,7 @@ def classify(readings: DataFrame, rules: DataFrame) -> DataFrame:
     Comparisons are strict, a null threshold never matches and NaN is NORMAL
     (Spark orders NaN above every number, so it is excluded explicitly).
     """
-    r = broadcast_if_small(rules)
+    r = rules
     df = readings.join(r, readings["topic"] == r["sensor_type"], "inner").drop("sensor_type")
     v = F.col("value")
     real = ~F.isnan(v)

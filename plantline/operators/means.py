@@ -3,9 +3,9 @@
 A reading lies in every window ``[end - size, end)`` whose end is a multiple
 of ``slide`` after it; empty windows give no row.  The mean is taken in
 double and published as float, NaN when any value is NaN, with the count of
-readings.  The same operator runs on tables and on streams: it groups on
-``F.window`` over the event time, so Catalyst plans a partial aggregate before
-the shuffle and Structured Streaming can close windows by watermark.
+readings.  Tables are windowed in whole seconds, so absurd times need no
+timestamp; streams group on ``F.window`` over the event time, so that
+Structured Streaming can close windows by watermark.
 """
 
 from __future__ import annotations
@@ -13,15 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantline.functions.sizing import broadcast_if_small
 from plantline.functions.keys import unit_of
 
 MEAN_WINDOW_S = 120
 MEAN_SLIDE_S = 60
 
 
-def event_time(ts_s: Column) -> Column:
-    return F.timestamp_seconds(ts_s)
+def window_ends(ts_s: Column, size_s: int, slide_s: int) -> Column:
+    """Ends of all windows that hold a time, in whole seconds.
+
+    Times far outside the range of timestamps keep their windows; only ends
+    beyond the range of a long are left out.
+    """
+    latest = F.try_add(F.try_subtract(ts_s, F.pmod(ts_s, F.lit(slide_s))), F.lit(size_s))
+    steps = F.array(*[F.lit(k * slide_s) for k in range(-(-size_s // slide_s))])
+    ends = F.transform(steps, lambda step: F.try_subtract(latest, step))
+    return F.filter(ends, lambda end: end > ts_s)
 
 
 def allowed_readings(readings: DataFrame, allow_lists: DataFrame) -> DataFrame:
@@ -29,15 +36,13 @@ def allowed_readings(readings: DataFrame, allow_lists: DataFrame) -> DataFrame:
 
     Labels compare exactly: case, spaces and Unicode matter.
     """
-    rules = broadcast_if_small(allow_lists)
-    joined = readings.join(rules, readings["topic"] == rules["sensor_type"], "inner")
+    joined = readings.join(allow_lists, readings["topic"] == allow_lists["sensor_type"], "inner")
     return joined.where(F.array_contains(F.col("mean_labels"), F.col("label"))).drop("sensor_type", "mean_labels")
 
 
 def rejected_labels(readings: DataFrame, allow_lists: DataFrame) -> DataFrame:
     """Readings of mean-enabled sensors whose label is not on the allow-list."""
-    rules = broadcast_if_small(allow_lists)
-    joined = readings.join(rules, readings["topic"] == rules["sensor_type"], "inner")
+    joined = readings.join(allow_lists, readings["topic"] == allow_lists["sensor_type"], "inner")
     return joined.where(~F.array_contains(F.col("mean_labels"), F.col("label"))).drop("sensor_type", "mean_labels")
 
 
@@ -49,14 +54,14 @@ def window_means(
     time_col: str | None = None,
 ) -> DataFrame:
     """``topic, <by>, window_end, mean float, n int`` per non-empty window."""
-    t = F.col(time_col) if time_col else event_time(F.col("ts_s"))
     slide = slide_s or size_s
-    win = F.window(t, f"{size_s} seconds", f"{slide} seconds")
-    agg = readings.groupBy("topic", by, win.alias("w")).agg(
-        F.avg("value").cast("float").alias("mean"),
-        F.count(F.lit(1)).cast("int").alias("n"),
-    )
-    return agg.select("topic", by, F.unix_seconds(F.col("w.end")).alias("window_end"), "mean", "n")
+    means = F.avg("value").cast("float").alias("mean"), F.count(F.lit(1)).cast("int").alias("n")
+    if time_col:
+        window = F.window(time_col, f"{size_s} seconds", f"{slide} seconds")
+        agg = readings.groupBy("topic", by, window.alias("w")).agg(*means)
+        return agg.select("topic", by, F.unix_seconds(F.col("w.end")).alias("window_end"), "mean", "n")
+    ends = readings.withColumn("window_end", F.explode(window_ends(F.col("ts_s"), size_s, slide)))
+    return ends.groupBy("topic", by, "window_end").agg(*means).select("topic", by, "window_end", "mean", "n")
 
 
 def per_unit(readings: DataFrame) -> DataFrame:

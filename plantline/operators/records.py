@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions import avro
-from plantline.functions.sizing import spread_thin_scan
 from plantline.sources.registry import Registry, SchemaEntry
 from plantline.sources.tables import REACTOR_TOPICS, SENSOR_TOPICS
 
@@ -74,6 +73,7 @@ def classify_records(
     keep=("key", "arrival", "headers"),
     keep_raw: bool = False,
     watermark: str | None = None,
+    by_event_time: bool = False,
 ) -> DataFrame:
     """Every record of ``topics``, once, with its ``reason`` (null when valid).
 
@@ -83,8 +83,10 @@ def classify_records(
 
     Verbatim repeats (same topic, partition, offset) are removed right after
     decoding.  On a stream, pass ``watermark``: the repeats are then removed
-    within an event-time watermark (column ``event_time``) so the state stays
-    bounded.  Removing repeats here also stops Catalyst from pushing later
+    within a watermark so the state stays bounded.  It runs on the arrival time,
+    which repeats share and which follows the broker's order, so readings with
+    late or absurd event times stay.  ``by_event_time`` puts it on a column
+    ``event_time`` instead, for windows that it is to close.  Removing repeats here also stops Catalyst from pushing later
     filters on decoded fields into the decode projections, where inlining
     would multiply the expression tree.
     """
@@ -98,7 +100,7 @@ def classify_records(
     raw = ["topic", "partition", "offset", "key", "value", "timestamp"]
     if "headers" in keep:
         raw.append("headers")
-    df = spread_thin_scan(messages.where(F.col("topic").isin(topics)).select(*raw))
+    df = messages.where(F.col("topic").isin(topics)).select(*raw)
     df = df.select(
         *[c for c in raw if c != "timestamp"],
         F.col("timestamp").alias("arrival"),
@@ -129,8 +131,10 @@ def classify_records(
     df = df.select(*out)
     if watermark is None:
         return df.dropDuplicates(IDENTITY)
-    df = df.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", watermark)
-    return df.dropDuplicates([*IDENTITY, "event_time"])
+    if by_event_time:
+        df = df.withColumn("event_time", F.timestamp_seconds("ts_s"))
+    clock = "event_time" if by_event_time else "arrival"
+    return df.withWatermark(clock, watermark).dropDuplicates([*IDENTITY, clock])
 
 
 def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
@@ -185,7 +189,6 @@ def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TO
     df = messages.where(F.col("topic").isin(topics) & F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "value"
     )
-    df = spread_thin_scan(df)
     df = df.withColumn("_layout", _case(F.col("topic"), topic_layout))
     df, _ = avro.decode_columns(df, "value", "_layout", layouts)
     ok = F.col("_avro_status") == avro.OK

@@ -74,7 +74,7 @@ def equipment_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_settings(settings: DataFrame) -> None:
     """Fail when an alert-enabled sensor's warning is not below its critical level."""
-    bad = cfg.effective_rules(settings).where(~F.col("valid")).select("sensor_type").limit(100).collect()
+    bad = cfg.effective_rules(settings).where(~F.col("valid")).select("sensor_type").collect()
     if bad:
         raise ValueError(f"warning threshold not below critical for: {[r[0] for r in bad]}")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.keys import header_text, unit_of
-from plantline.functions.sizing import broadcast_if_small
 from plantline.operators import records, scans
 from plantline.plans import inputs
 from plantline.sources.tables import SCHEMAS, SENSOR_TOPICS, read_messages, read_table
@@ -108,7 +107,7 @@ def replay_from(messages: DataFrame, start: str) -> DataFrame:
     starts = messages.where(F.col("timestamp") >= start_ts).groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset")
     )
-    m = messages.join(broadcast_if_small(starts), ["topic", "partition"])
+    m = messages.join(starts, ["topic", "partition"])
     m = m.where(F.col("offset") >= F.col("start_offset"))
     return m.select("topic", "partition", "offset", "key", "value", F.col("timestamp").alias("arrival")).dropDuplicates(
         records.IDENTITY
@@ -145,7 +144,7 @@ def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = read_table(spark, data_dir, SCHEMAS).select(
         F.col("schema_id").cast("long").alias("schema_id"), "subject", "version"
     )
-    return out.join(broadcast_if_small(reg), "schema_id", "left").select(
+    return out.join(reg, "schema_id", "left").select(
         "topic", "schema_id", "n", "n_valid", "subject", "version"
     )
 
@@ -184,7 +183,10 @@ def late_readings(spark: SparkSession, data_dir: str, delay_s: int = 60, bucket_
 
 def _lag(df: DataFrame) -> DataFrame:
     """Arrival lag in microseconds (exact) and seconds."""
-    lag_us = F.unix_micros("arrival") - F.col("ts_s") * F.lit(1_000_000)
+    exact = F.try_subtract(F.unix_micros("arrival"), F.try_multiply("ts_s", F.lit(1_000_000)))
+    # Event times so far off that the lag does not fit a long count as the farthest.
+    farthest = F.when(F.col("ts_s") > 0, F.lit(-(2**63) + 1)).otherwise(F.lit(2**63 - 1))
+    lag_us = F.coalesce(exact, farthest)
     return df.withColumn("lag_us", lag_us).withColumn("lag", F.col("lag_us") / F.lit(1_000_000.0))
 
 

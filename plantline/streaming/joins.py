@@ -1,7 +1,7 @@
 """The four-way key join and equipment scoring as streams.
 
-Each sensor's readings are one watermarked input (three minutes, as the
-shipped job); the inputs are inner-joined on the message key.  Without a
+Each sensor's readings are one input whose repeats are removed by arrival time;
+the inputs are inner-joined on the message key, late readings included.  Without a
 time bound the join state can never be dropped, so ``max_skew_s`` adds the
 bound that lets Spark evict it; the default keeps the key-only semantics.
 """
@@ -10,25 +10,18 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plantline.operators import equipment
 from plantline.sources.registry import Registry
 from plantline.sources.tables import JOINED_SENSORS
 from plantline.streaming.means import decoded_stream
 
-JOIN_WATERMARK = "180 seconds"
-
 
 def sensor_join_stream(messages: DataFrame, registry: Registry, max_skew_s: int | None = None) -> DataFrame:
-    readings = decoded_stream(messages, registry, JOINED_SENSORS, JOIN_WATERMARK)
+    readings = decoded_stream(messages, registry, JOINED_SENSORS)
     return equipment.sensor_join(readings, max_skew_s)
 
 
 def scored_stream(messages: DataFrame, registry: Registry, model: PipelineModel) -> DataFrame:
     """Augmented records of every joined sample, scored by a loaded model."""
     return equipment.fan_out(equipment.score(model, sensor_join_stream(messages, registry)))
-
-
-def with_event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", F.timestamp_seconds("ts_s"))

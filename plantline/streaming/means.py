@@ -9,34 +9,31 @@ watermark passes its end, and readings behind the watermark are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.operators import means, records
 from plantline.sources.registry import Registry
 from plantline.sources.settings import mean_allow_lists
+from plantline.sources.tables import SENSOR_TOPICS
 
 WATERMARK = "60 seconds"
+# How far apart the broker's partitions may be when they are read.
+ARRIVAL_DELAY = "1 hour"
 
 
-def decoded_stream(messages: DataFrame, registry: Registry, topics, watermark: str = WATERMARK) -> DataFrame:
-    """Valid readings of a message stream with event time and watermark."""
+def decoded_stream(
+    messages: DataFrame, registry: Registry, topics, watermark: str = ARRIVAL_DELAY, by_event_time: bool = False
+) -> DataFrame:
+    """Valid readings of a message stream, each record once."""
     cls = records.classify_records(
-        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=watermark
+        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=watermark, by_event_time=by_event_time
     )
     return cls.where(F.col("reason").isNull()).drop("reason")
 
 
 def mean_stream(messages: DataFrame, registry: Registry, settings: DataFrame, size_s: int = 120, slide_s: int = 60) -> DataFrame:
     """Windowed means of allow-listed readings, emitted as windows close."""
-    from plantline.sources.tables import SENSOR_TOPICS
-
-    readings = decoded_stream(messages, registry, SENSOR_TOPICS)
+    readings = decoded_stream(messages, registry, SENSOR_TOPICS, WATERMARK, by_event_time=True)
     kept = means.allowed_readings(readings, mean_allow_lists(settings))
     return means.window_means(kept, size_s, slide_s, time_col="event_time")
-
-
-def run_mean_stream(spark: SparkSession, messages: DataFrame, registry: Registry, settings: DataFrame) -> DataFrame:
-    from plantline.streaming.runner import drain
-
-    return drain(spark, mean_stream(messages, registry, settings), "mean-stream")
