@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", ids_col: s
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoding = codec(table.value)
-        return pa.array([encode(text, encoding) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([np.array(encode(text.as_py(), encoding), np.int32) for text in texts], pa.list_(pa.int32()))
 
     return docs.withColumn(ids_col, ids(text_col))
 
@@ -72,7 +73,7 @@ def decode_ids(docs: DataFrame, ranks: str, ids_col: str = "token_ids", bytes_co
     @F.arrow_udf("binary")
     def raw(ids: pa.Array) -> pa.Array:
         encoding = codec(table.value)
-        return pa.array([None if i is None else encoding.decode_bytes(i) for i in ids.to_pylist()], pa.binary())
+        return pa.array([encoding.decode_bytes(i.as_py()) if i.is_valid else None for i in ids], pa.binary())
 
     return docs.withColumn(bytes_col, raw(ids_col))
 
