@@ -73,7 +73,6 @@ def classify_records(
     keep=("key", "arrival", "headers"),
     keep_raw: bool = False,
     watermark: str | None = None,
-    by_event_time: bool = False,
 ) -> DataFrame:
     """Every record of ``topics``, once, with its ``reason`` (null when valid).
 
@@ -85,10 +84,9 @@ def classify_records(
     decoding.  On a stream, pass ``watermark``: the repeats are then removed
     within a watermark so the state stays bounded.  It runs on the arrival time,
     which repeats share and which follows the broker's order, so readings with
-    late or absurd event times stay.  ``by_event_time`` puts it on a column
-    ``event_time`` instead, for windows that it is to close.  Removing repeats here also stops Catalyst from pushing later
-    filters on decoded fields into the decode projections, where inlining
-    would multiply the expression tree.
+    late or absurd event times stay.  Removing repeats here also stops Catalyst
+    from pushing later filters on decoded fields into the decode projections,
+    where inlining would multiply the expression tree.
     """
     topics = list(topics)
     subjects = [f"{t}-value" for t in topics]
@@ -131,10 +129,7 @@ def classify_records(
     df = df.select(*out)
     if watermark is None:
         return df.dropDuplicates(IDENTITY)
-    if by_event_time:
-        df = df.withColumn("event_time", F.timestamp_seconds("ts_s"))
-    clock = "event_time" if by_event_time else "arrival"
-    return df.withWatermark(clock, watermark).dropDuplicates([*IDENTITY, clock])
+    return df.withWatermark("arrival", watermark).dropDuplicates([*IDENTITY, "arrival"])
 
 
 def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,9 +125,12 @@ def load_state_model(spark: SparkSession, data_dir: str, path: str | None = None
     """The saved state model; fitted and saved first when none exists yet."""
     path = path or model_path(spark, data_dir)
     try:
-        return PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return fit_state_model(spark, data_dir, path)
+    return PipelineModel.load(path)
 
 
 def train_state_model(spark: SparkSession, data_dir: str) -> DataFrame:

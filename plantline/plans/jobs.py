@@ -1,10 +1,12 @@
-"""End-to-end jobs: raw topic records in, encoded topic messages out.
-
-Each job validates and decodes the raw records (invalid ones are written to
-a quarantine folder), computes its result and encodes it into keyed,
-schema-framed messages.  ``all_sensor_jobs`` decodes the inputs once into a
-readings table in the shared work folder and runs every job from it.  The
-continuous form of the same jobs is ``plantline.streaming.pipeline``.
+"""End-to-end jobs over everything that has arrived: raw topic records in, messages out.
+
+A data folder's jobs share one root in the work folder.  A checkpointed decoder
+takes each new record once, into the decoded readings or the quarantine, so a
+job that was stopped does not decode again what it has.  Each run then
+publishes the messages that follow from all readings into a new folder with one
+part per topic, and returns them; what an interrupted run wrote is never read.
+Late readings therefore correct earlier means.  The live form, which publishes
+only what is new, is ``plantline.streaming.pipeline``.
 """
 
 from __future__ import annotations
@@ -12,22 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.functions.workspace import fresh_dir
+from plantline.functions.workspace import fresh_dir, stable_dir
 from plantline.operators import alerts as alert_ops
 from plantline.operators import equipment as equipment_ops
 from plantline.operators import means as mean_ops
-from plantline.operators import publish, records
+from plantline.operators import publish
 from plantline.plans import equipment as equipment_plans
 from plantline.plans import inputs
 from plantline.sources import settings as cfg
 from plantline.sources.registry import Registry
-from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS, read_messages
+from plantline.sources.tables import JOINED_SENSORS, read_message_stream
+from plantline.streaming import pipeline
+
 
+def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid readings, after the decoder has taken what is new."""
+    root = stable_dir(spark, "sensor-jobs", data_dir)
+    pipeline.start_decoder(read_message_stream(spark, data_dir), inputs.registry(spark, data_dir), root).awaitTermination()
+    return pipeline.readings(spark, root)
 
-def write_quarantine(spark: SparkSession, messages: DataFrame, registry: Registry, out_dir: str) -> str:
-    """Write undecodable records, with reasons, partitioned by topic."""
-    records.quarantined(messages, registry).write.partitionBy("topic").parquet(out_dir)
-    return out_dir
+
+def published(spark: SparkSession, messages: DataFrame, job: str) -> DataFrame:
+    """Write a run's messages, one folder per topic, and read them back."""
+    folder = fresh_dir(spark, f"messages-{job}")
+    messages.write.partitionBy("topic").parquet(folder)
+    return spark.read.schema(messages.schema).parquet(folder).select(*publish.MESSAGE_COLUMNS)
 
 
 def mean_messages(readings: DataFrame, settings: DataFrame, registry: Registry) -> DataFrame:
@@ -47,7 +58,8 @@ def equipment_messages(readings: DataFrame, model, registry: Registry) -> DataFr
 
 def mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-mean messages, one per sensor, label and two-minute window."""
-    return mean_messages(inputs.readings(spark, data_dir), inputs.settings(spark, data_dir), inputs.registry(spark, data_dir))
+    out = mean_messages(decoded(spark, data_dir), inputs.settings(spark, data_dir), inputs.registry(spark, data_dir))
+    return published(spark, out, "mean")
 
 
 def mean_label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +74,15 @@ def mean_label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning and critical event messages with per-level cooldowns."""
-    return alert_messages(inputs.readings(spark, data_dir), inputs.settings(spark, data_dir), inputs.registry(spark, data_dir))
+    out = alert_messages(decoded(spark, data_dir), inputs.settings(spark, data_dir), inputs.registry(spark, data_dir))
+    return published(spark, out, "alert")
 
 
 def equipment_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four augmented messages per scored sample."""
     model = equipment_plans.load_state_model(spark, data_dir)
-    readings = inputs.readings(spark, data_dir, JOINED_SENSORS)
-    return equipment_messages(readings, model, inputs.registry(spark, data_dir))
+    out = equipment_messages(decoded(spark, data_dir), model, inputs.registry(spark, data_dir))
+    return published(spark, out, "equipment")
 
 
 def validate_settings(settings: DataFrame) -> None:
@@ -80,23 +93,12 @@ def validate_settings(settings: DataFrame) -> None:
 
 
 def all_sensor_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, alert and equipment-state messages from one pass over the inputs.
-
-    Records are decoded once into a readings table in the work folder (the
-    quarantine next to it); each job then reads that table, so every input
-    topic is read once however many jobs use it.
-    """
+    """Mean, alert and equipment-state messages from one decode of the inputs."""
     settings = inputs.settings(spark, data_dir)
     validate_settings(settings)
     registry = inputs.registry(spark, data_dir)
-    messages = read_messages(spark, data_dir)
-    root = fresh_dir(spark, "sensor-jobs")
-    write_quarantine(spark, messages, registry, f"{root}/quarantine")
-    records.decoded_readings(messages, registry, SENSOR_TOPICS).write.partitionBy("topic").parquet(f"{root}/readings")
-    readings = spark.read.parquet(f"{root}/readings")
     model = equipment_plans.load_state_model(spark, data_dir)
+    readings = decoded(spark, data_dir)
     out = mean_messages(readings, settings, registry)
     out = out.unionByName(alert_messages(readings, settings, registry))
-    out = out.unionByName(equipment_messages(readings, model, registry))
-    out.write.partitionBy("topic").parquet(f"{root}/messages")
-    return spark.read.parquet(f"{root}/messages").select("topic", "key", "value")
+    return published(spark, out.unionByName(equipment_messages(readings, model, registry)), "all")

@@ -17,14 +17,16 @@ from plantline.sources import arrivals
 from plantline.sources.settings import alert_rules
 from plantline.sources.tables import SENSOR_TOPICS, read_message_stream, read_messages
 from plantline.streaming import alerts as alert_stream_ops
-from plantline.streaming import joins, means
+from plantline.streaming import joins, means, pipeline
 from plantline.streaming.runner import drain, drain_and_stop
 
 
 def mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding means as a stream with a one-minute watermark."""
-    stream = read_message_stream(spark, data_dir)
-    return drain(spark, means.mean_stream(stream, inputs.registry(spark, data_dir), inputs.settings(spark, data_dir)), "mean-stream")
+    """Sliding means as a stream with a one-minute watermark, over readings decoded by another."""
+    root = fresh_dir(spark, "mean-stream-input")
+    pipeline.start_decoder(read_message_stream(spark, data_dir), inputs.registry(spark, data_dir), root).awaitTermination()
+    readings = pipeline.readings(spark, root, streaming=True)
+    return drain(spark, means.mean_stream(readings, inputs.settings(spark, data_dir)), "mean-stream")
 
 
 def _level_stream(spark: SparkSession, data_dir: str, stream: DataFrame) -> DataFrame:
@@ -64,10 +66,12 @@ def alerts_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding means of a stream fed in arrival order; readings behind the watermark drop."""
-    stream = _arrival_stream(spark, data_dir)
-    q = means.mean_stream(stream, inputs.registry(spark, data_dir), inputs.settings(spark, data_dir))
-    return drain(spark, q, "mean-arrivals")
+    """Sliding means of readings fed in arrival order; those behind the watermark drop."""
+    readings = inputs.readings(spark, data_dir)
+    folder = fresh_dir(spark, "arrived-readings")
+    arrivals.arrival_slices(readings, folder, clock="arrival")
+    stream = arrivals.slice_stream(spark, folder, readings.schema)
+    return drain(spark, means.mean_stream(stream, inputs.settings(spark, data_dir)), "mean-arrivals")
 
 
 def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> DataFrame:

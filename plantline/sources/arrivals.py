@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 from plantline.sources.tables import MESSAGE_SCHEMA
 
 
-def arrival_slices(messages: DataFrame, out_dir: str, slice_s: int = 86400) -> list[str]:
-    """Write ``messages`` as one folder per arrival slice, oldest first."""
-    sliced = messages.withColumn("_slice", F.floor(F.unix_seconds("timestamp") / F.lit(slice_s)).cast("long"))
+def arrival_slices(rows: DataFrame, out_dir: str, slice_s: int = 86400, clock: str = "timestamp") -> list[str]:
+    """Write ``rows`` as one folder per slice of their arrival time ``clock``, oldest first."""
+    number = F.floor(F.unix_seconds(clock) / F.lit(slice_s)).cast("long")
+    rows.withColumn("_slice", number).write.partitionBy("_slice").parquet(f"{out_dir}/unordered")
+    sliced = rows.sparkSession.read.parquet(f"{out_dir}/unordered")
     slices = [r[0] for r in sliced.select("_slice").distinct().orderBy("_slice").collect()]
     folders = []
     for s in slices:
-        folder = f"{out_dir}/slice={s:012d}"
+        folder = f"{out_dir}/ordered/slice={s:012d}"
         sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1).write.parquet(folder)
         folders.append(folder)
     return folders
 
 
-def slice_stream(spark, out_dir: str) -> DataFrame:
+def slice_stream(spark, out_dir: str, schema=MESSAGE_SCHEMA) -> DataFrame:
     """The written slices as a stream, one file (one slice) per micro-batch."""
     return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(out_dir)
+        .parquet(f"{out_dir}/ordered")
     )

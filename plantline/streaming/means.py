@@ -1,39 +1,44 @@
-"""Sliding means as a stream: one-minute watermark, each window emitted once.
+"""Decoded readings and sliding means as streams.
 
-The stream reads raw broker records, decodes them with the same column
-expressions as the batch jobs, drops verbatim repeats (the dedupe key holds
-the event time, so its state is evicted by the watermark) and aggregates
-into event-time windows in append mode: a window is written once, when the
-watermark passes its end, and readings behind the watermark are dropped.
+``decoded_stream`` removes repeats under a watermark on arrival time.  The means
+have a watermark of their own, on event time, so they run as a second query
+over readings that a first one wrote.  Each window is written once, when the
+watermark passes its end; a reading is dropped only if all its windows are
+closed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.operators import means, records
 from plantline.sources.registry import Registry
 from plantline.sources.settings import mean_allow_lists
-from plantline.sources.tables import SENSOR_TOPICS
 
 WATERMARK = "60 seconds"
 # How far apart the broker's partitions may be when they are read.
 ARRIVAL_DELAY = "1 hour"
 
 
-def decoded_stream(
-    messages: DataFrame, registry: Registry, topics, watermark: str = ARRIVAL_DELAY, by_event_time: bool = False
-) -> DataFrame:
+def decoded_stream(messages: DataFrame, registry: Registry, topics) -> DataFrame:
     """Valid readings of a message stream, each record once."""
     cls = records.classify_records(
-        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=watermark, by_event_time=by_event_time
+        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=ARRIVAL_DELAY
     )
     return cls.where(F.col("reason").isNull()).drop("reason")
 
 
-def mean_stream(messages: DataFrame, registry: Registry, settings: DataFrame, size_s: int = 120, slide_s: int = 60) -> DataFrame:
-    """Windowed means of allow-listed readings, emitted as windows close."""
-    readings = decoded_stream(messages, registry, SENSOR_TOPICS, WATERMARK, by_event_time=True)
+def event_time(ts_s: Column) -> Column:
+    """Epoch seconds as a timestamp; null when no timestamp reaches that far."""
+    return F.timestamp_micros(F.try_multiply(ts_s, F.lit(1_000_000)))
+
+
+def mean_stream(readings: DataFrame, settings: DataFrame, size_s: int = 120, slide_s: int = 60) -> DataFrame:
+    """Windowed means of the allow-listed ones among streamed readings, emitted as windows close.
+
+    Only allow-listed readings move the watermark.
+    """
     kept = means.allowed_readings(readings, mean_allow_lists(settings))
-    return means.window_means(kept, size_s, slide_s, time_col="event_time")
+    timed = kept.withColumn("event_time", event_time(F.col("ts_s"))).withWatermark("event_time", WATERMARK)
+    return means.window_means(timed, size_s, slide_s, time_col="event_time")

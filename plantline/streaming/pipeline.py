@@ -1,12 +1,15 @@
-"""The sensor jobs as continuously running streaming queries.
-
-One query reads the raw topic records once, writes the quarantine and a
-decoded readings table (each micro-batch into its own folder, replaced on a
-retry, so a restart never duplicates rows); the mean, alert and
-equipment-state queries stream from that table.  Every query has a stable
-checkpoint folder under ``checkpoint_root``, so stopping and restarting the
-pipeline resumes each job where it stopped: windows, cooldown timers and
-join state included.
+"""The sensor jobs as streaming queries that can be stopped and restarted.
+
+One query decodes the raw topic records and writes each record once, readings
+and quarantine side by side; the mean, alert and equipment-state queries stream
+from what it wrote.  All files lie under one root folder:
+
+* ``records``: decoded readings (``valid=true``) and the quarantine (``valid=false``);
+* ``messages/<job>``: the messages of a job, one folder per topic;
+* ``checkpoints/<query>``: offsets and state.
+
+The file sink records the files of every finished micro-batch, and its readers
+see only those, so a batch that is repeated after a failure adds no rows.
 """
 
 from __future__ import annotations
@@ -18,97 +21,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantline.operators import alerts as alert_ops
 from plantline.operators import equipment as equipment_ops
-from plantline.operators import means as mean_ops
 from plantline.operators import publish, records
 from plantline.sources import settings as cfg
 from plantline.sources.registry import Registry
-from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS
+from plantline.sources.tables import JOINED_SENSORS
 from plantline.streaming import alerts as alert_stream_ops
+from plantline.streaming.means import ARRIVAL_DELAY, mean_stream
 from plantline.streaming.runner import start
 
-READINGS_SCHEMA = (
-    "topic string, partition int, offset bigint, key binary, schema_id int, label string, "
-    "ts_s bigint, value double, arrival timestamp"
+RECORD_SCHEMA = (
+    "topic string, partition int, offset bigint, key binary, arrival timestamp, value_bytes binary, "
+    "schema_id bigint, reason string, ts_s bigint, label string, value double, valid boolean"
 )
+# Readings stamped further ahead of their arrival are windowed by themselves.
+CLOCK_AHEAD_S = 3600
 
 
-def start_decoder(messages: DataFrame, registry: Registry, out_root: str, checkpoint_root: str, available_now: bool) -> StreamingQuery:
-    """Decode raw records once: readings and quarantine, one folder per micro-batch."""
+def start_decoder(messages: DataFrame, registry: Registry, root: str, available_now: bool = True) -> StreamingQuery:
+    """Write every sensor record once: its fields if valid, else its bytes and the reason."""
+    cls = records.classify_records(messages, registry, keep=("key", "arrival"), keep_raw=True, watermark=ARRIVAL_DELAY)
+    valid = F.col("reason").isNull()
+    rows = cls.withColumn("valid", valid).withColumn("value_bytes", F.when(~valid, F.col("raw_value"))).drop("raw_value")
+    return start(
+        rows, f"{root}/records", f"{root}/checkpoints/decode", "decode", partition_by=["valid"], available_now=available_now
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id:012d}"
-        records.quarantined(batch, registry).write.mode("overwrite").parquet(f"{out_root}/quarantine/{folder}")
-        records.decoded_readings(batch, registry, SENSOR_TOPICS).write.mode("overwrite").parquet(
-            f"{out_root}/readings/{folder}"
-        )
 
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_root}/decode")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.queryName("decode").start()
+def readings(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """The valid readings that the decoder has written."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(RECORD_SCHEMA).parquet(f"{root}/records").where("valid").drop("valid", "reason", "value_bytes")
 
 
-def readings_stream(spark: SparkSession, out_root: str, watermark: str) -> DataFrame:
-    df = (
-        spark.readStream.schema(READINGS_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(f"{out_root}/readings")
-    )
-    return df.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", watermark)
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The records that the decoder could not read, with their bytes and the reason."""
+    rows = spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records").where("not valid")
+    return rows.select("topic", "partition", "offset", "key", F.col("value_bytes").alias("value"), "schema_id", "reason", "arrival")
 
 
-def start_jobs(
-    spark: SparkSession,
-    registry: Registry,
-    settings: DataFrame,
-    model: PipelineModel,
-    out_root: str,
-    checkpoint_root: str,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the mean, alert and equipment-state queries over the readings table."""
-    queries = []
-    readings = readings_stream(spark, out_root, "60 seconds")
-    kept = mean_ops.allowed_readings(readings, cfg.mean_allow_lists(settings))
-    means = publish.mean_messages(mean_ops.window_means(kept, 120, 60, time_col="event_time"), registry)
-    queries.append(
-        start(means, f"{out_root}/messages/mean", f"{checkpoint_root}/mean", "mean", partition_by=["topic"], available_now=available_now)
-    )
+def job_messages(spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str) -> dict[str, DataFrame]:
+    """The message stream of each job.
 
-    levels = alert_ops.classify(readings_stream(spark, out_root, "60 seconds"), cfg.alert_rules(settings))
-    fired = alert_ops.alert_record(alert_stream_ops.alert_stream(levels).withColumn("key", F.lit(None)))
-    events = publish.alert_messages(fired, registry)
-    queries.append(
-        start(events, f"{out_root}/messages/alert", f"{checkpoint_root}/alert", "alert", partition_by=["topic"], available_now=available_now)
-    )
+    A clock that runs ahead would close the windows of all other sensors, so
+    such readings have a query, and a watermark, of their own.  Windows that
+    hold readings of both kinds give a message from each query.
+    """
+    rows = readings(spark, root, streaming=True)
+    ahead = F.col("ts_s") > F.unix_seconds("arrival") + CLOCK_AHEAD_S
+    levels = alert_ops.classify(rows, cfg.alert_rules(settings))
+    fired = alert_ops.alert_record(alert_stream_ops.alert_stream(levels))
+    joined = equipment_ops.sensor_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
+    return {
+        "mean": publish.mean_messages(mean_stream(rows.where(~ahead), settings), registry),
+        "mean_ahead": publish.mean_messages(mean_stream(rows.where(ahead), settings), registry),
+        "alert": publish.alert_messages(fired, registry),
+        "equipment": publish.augmented_messages(equipment_ops.fan_out(equipment_ops.score(model, joined)), registry),
+    }
 
-    joined_in = readings_stream(spark, out_root, "180 seconds").where(F.col("topic").isin(list(JOINED_SENSORS)))
-    scored = equipment_ops.fan_out(equipment_ops.score(model, equipment_ops.sensor_join(joined_in)))
-    augmented = publish.augmented_messages(scored, registry)
-    queries.append(
-        start(
-            augmented,
-            f"{out_root}/messages/equipment",
-            f"{checkpoint_root}/equipment",
-            "equipment",
-            partition_by=["topic"],
-            available_now=available_now,
-        )
-    )
-    return queries
+
+def start_jobs(
+    spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start every job over the decoded records, which must exist."""
+    return [
+        start(out, f"{root}/messages/{name}", f"{root}/checkpoints/{name}", name, partition_by=["topic"], available_now=available_now)
+        for name, out in job_messages(spark, registry, settings, model, root).items()
+    ]
 
 
-def run_once(
-    spark: SparkSession,
-    messages: DataFrame,
-    registry: Registry,
-    settings: DataFrame,
-    model: PipelineModel,
-    out_root: str,
-    checkpoint_root: str,
+def run_available(
+    spark: SparkSession, messages: DataFrame, registry: Registry, settings: DataFrame, model: PipelineModel, root: str
 ) -> None:
-    """Drain everything available through the decoder and then every job."""
-    q = start_decoder(messages, registry, out_root, checkpoint_root, True)
-    q.awaitTermination()
-    for job in start_jobs(spark, registry, settings, model, out_root, checkpoint_root, True):
-        job.awaitTermination()
+    """Take what has arrived since the last run through the decoder and then every job."""
+    start_decoder(messages, registry, root).awaitTermination()
+    for query in start_jobs(spark, registry, settings, model, root):
+        query.awaitTermination()
