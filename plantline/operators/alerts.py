@@ -20,9 +20,9 @@ lets it run in parallel without putting a whole group into one task:
 2. Each breach belongs to the segment opened by the latest restart of its
    level (the same bucket-and-carry lookup).
 3. Within a segment (breaches of one level, each less than a cooldown after
-   the previous one, no NORMAL between) the greedy cooldown walk is a fold
-   over the segment's sorted breaches.  Segments are short unless a sensor
-   breaches continuously, and are independent of each other.
+   the previous one, no NORMAL between) the greedy cooldown walk reads the
+   breaches in order and holds only the time of the last alert, however long
+   the segment is.
 """
 
 from __future__ import annotations
@@ -139,28 +139,37 @@ def cooldown_alerts(
     breaches = breaches.join(carry2, [*group, "_bucket"], "left").select(
         *cols,
         "_ok",
+        "_restart",
         F.when(lvl == WARNING, F.coalesce("_sw_loc", "_sw_carry"))
         .otherwise(F.coalesce("_sc_loc", "_sc_carry"))
         .alias("_seg"),
     )
 
     # 3. Greedy cooldown walk within each segment.
-    items = F.array_sort(F.collect_list(F.struct("_ok", F.struct(*cols).alias("r"))))
-    per_seg = breaches.groupBy(*group, "level", "_seg", "cooldown_s").agg(items.alias("_items"))
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.slice("_items", 1, 0).alias("kept"))
-
-    def step(acc, x):
-        fire = acc["last"].isNull() | ((x["r"]["ts_s"] - acc["last"]) >= F.col("cooldown_s"))
-        return F.when(
-            fire,
-            F.struct(x["r"]["ts_s"].alias("last"), F.concat(acc["kept"], F.array(x)).alias("kept")),
-        ).otherwise(acc)
-
-    kept = per_seg.select(F.explode(F.aggregate("_items", init, step)["kept"]).alias("_x"))
-    timed_alerts = kept.select(*[F.col("_x.r")[c].alias(c) for c in cols])
+    segment = [*group, "level", "_seg"]
+    ordered = breaches.repartition(*segment).sortWithinPartitions(*segment, "_ok").select(*cols, "_restart")
+    timed_alerts = ordered.mapInArrow(_cooldown_walk(), ordered.schema).select(*cols)
     return free.unionByName(timed_alerts)
 
 
+def _cooldown_walk():
+    """A function that keeps the alerts among sorted breaches; every segment begins with a restart."""
+
+    def walk(batches):
+        import pyarrow as pa
+
+        last = None
+        for batch in batches:
+            fired = []
+            for restart, ts, cooldown in zip(*[batch.column(c).to_pylist() for c in ("_restart", "ts_s", "cooldown_s")]):
+                fire = restart or ts - last >= cooldown
+                last = ts if fire else last
+                fired.append(fire)
+            yield batch.filter(pa.array(fired, pa.bool_()))
+
+    return walk
+
+
 def alert_title(level: F.Column, topic: F.Column, value: F.Column, label: F.Column) -> F.Column:
     """``<LEVEL>: <topic> value <v> exceeds <lvl> threshold for sensor <label>``.
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from plantline.functions.keys import unit_of
 from plantline.operators import alerts as ops
-from plantline.plans import inputs
+from plantline.operators import scans
+from plantline.plans import inputs, means
 from plantline.sources import settings as cfg
+from plantline.sources.tables import INSPECTIONS, read_table
 
 ALERT_COLUMNS = ["topic", "partition", "offset", "label", "ts_s", "value", "level"]
 
@@ -120,3 +122,67 @@ def unit_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert rule table the jobs apply, checked: warning below critical."""
     return cfg.effective_rules(inputs.settings(spark, data_dir))
+
+
+def mean_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose mean is above the sensor's warning or critical threshold."""
+    windows = means.sliding_mean(spark, data_dir).withColumn("value", F.col("mean").cast("double"))
+    lv = ops.classify(windows, cfg.alert_rules(inputs.settings(spark, data_dir)))
+    return lv.where(F.col("level") != ops.NORMAL).select("topic", "label", "window_end", "mean", "n", "level")
+
+
+def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes between a unit's first warning and its first critical reading, per equipment type.
+
+    Episodes are runs of breaches between NORMAL readings; only those that turn
+    critical count, under the label of their first critical reading.
+    """
+    at = F.struct("ts_s", "arrival", "partition", "offset")
+    lv = unit_levels(spark, data_dir).withColumn("_normal", F.when(F.col("level") == ops.NORMAL, at))
+    lv = lv.withColumn("_bucket", F.floor(F.col("ts_s") / ops.BUCKET_S).cast("long"))
+    lv = scans.max_before(lv, ["topic", "unit"], "_bucket", ["ts_s", "arrival", "partition", "offset"], "_normal", "_episode")
+    turned = lv.where(F.col("level") != ops.NORMAL).groupBy("topic", "unit", "_episode").agg(
+        F.min(F.when(F.col("level") == ops.WARNING, at)).alias("w"),
+        F.min(F.when(F.col("level") == ops.CRITICAL, F.struct(at.alias("at"), "label"))).alias("c"),
+    )
+    lead = F.when(F.col("w") < F.col("c.at"), F.col("c.at.ts_s") - F.col("w.ts_s"))
+    turned = turned.where(F.col("c").isNotNull()).select(F.col("c.label").alias("equipment_type"), lead.alias("lead_s"))
+
+    def minutes(share: float):
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lead_s)") / F.lit(60.0)
+
+    return turned.groupBy("equipment_type").agg(
+        F.count(F.lit(1)).alias("n_critical"),
+        F.count("lead_s").alias("n_warned"),
+        minutes(0.5).alias("p50_min"),
+        minutes(0.9).alias("p90_min"),
+    )
+
+
+def alert_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit alert with the unit's next inspection: what it found and how long it took.
+
+    Alerts and inspections are read backwards in time, so the next inspection is
+    the latest one passed; of inspections at the same time the smaller id counts.
+    """
+    micros = "decimal(26,0)"
+    fired = alerts_per_unit(spark, data_dir).select("topic", "partition", "offset", "unit", "ts_s", "level")
+    fired = fired.withColumn("_back", (-F.col("ts_s").cast("decimal(19,0)") * F.lit(1_000_000)).cast(micros))
+    seen = read_table(spark, data_dir, INSPECTIONS).withColumn("unit", unit_of(F.col("key"))).where(F.col("unit").isNotNull())
+    seen = seen.withColumn("_back", (-F.unix_micros("inspected_at")).cast(micros))
+    found = F.struct("_back", (-F.col("inspection_id")).alias("id"), F.lower(F.trim("state")).alias("state"))
+    rows = seen.select("unit", "_back", found.alias("_found")).unionByName(fired, allowMissingColumns=True)
+    rows = rows.withColumn("_is_alert", F.col("_found").isNull())
+    rows = rows.withColumn("_day", F.floor(F.col("_back") / F.lit(86_400_000_000)))
+    rows = scans.max_before(rows, ["unit"], "_day", ["_back", "_is_alert"], "_found", "_next").where("_is_alert")
+    return rows.select(
+        "topic",
+        "partition",
+        "offset",
+        "unit",
+        "ts_s",
+        "level",
+        (-F.col("_next.id")).alias("inspection_id"),
+        F.col("_next.state").alias("state"),
+        ((F.col("_back") - F.col("_next._back")).cast("double") / F.lit(1_000_000.0)).alias("delay_s"),
+    )

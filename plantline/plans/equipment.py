@@ -154,3 +154,14 @@ def equipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def augmented_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored sample fanned out into four per-sensor records."""
     return ops.fan_out(equipment_state(spark, data_dir))
+
+
+def model_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of each predicted state per equipment type, states never predicted included."""
+    scored = equipment_state(spark, data_dir).withColumn("day", F.floor(F.unix_seconds("event_ts") / 86400).cast("long"))
+    counts = [F.struct(F.lit(s).alias("state"), F.count(F.when(F.col("predicted_state") == s, 1)).alias("n")) for s in ops.STATES]
+    daily = scored.groupBy("equipment_type", "day").agg(F.count(F.lit(1)).alias("samples"), F.array(*counts).alias("states"))
+    out = daily.select("equipment_type", "day", "samples", F.explode("states").alias("s"))
+    return out.select(
+        "equipment_type", "day", F.col("s.state").alias("predicted_state"), "samples", "s.n", (F.col("s.n") / F.col("samples")).alias("share")
+    )

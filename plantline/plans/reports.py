@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.keys import header_text, unit_of
+from plantline.functions.workspace import fresh_dir
 from plantline.operators import records, scans
 from plantline.plans import inputs
-from plantline.sources.tables import SCHEMAS, SENSOR_TOPICS, read_messages, read_table
+from plantline.sources.tables import REACTOR_TOPICS, SCHEMAS, SENSOR_TOPICS, read_messages, read_table
 
 # Start of the replay window used by ``replay_from_time``.
 REPLAY_START = "2026-03-16 00:00:00+00:00"
@@ -190,23 +191,42 @@ def _lag(df: DataFrame) -> DataFrame:
     return df.withColumn("lag_us", lag_us).withColumn("lag", F.col("lag_us") / F.lit(1_000_000.0))
 
 
+def _written_lags(spark: SparkSession, readings: DataFrame, group: list[str]) -> DataFrame:
+    """The lags of ``readings``, written once, as exact percentiles read them several times."""
+    path = fresh_dir(spark, "lags")
+    _lag(readings).select(*group, "lag_us").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _seconds(micros: str) -> Column:
+    return F.col(micros) / F.lit(1_000_000.0)
+
+
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank lag percentiles, maximum and late count per topic and day."""
-    r = _lag(inputs.readings(spark, data_dir)).withColumn("day", F.floor(F.col("ts_s") / 86400).cast("long"))
-    qs = scans.exact_quantiles(r, ["topic", "day"], "lag_us", {"p50": 500, "p99": 990})
-    extra = r.groupBy("topic", "day").agg(
-        F.max("lag").alias("max"), F.count(F.when(F.col("lag") > 60, 1)).alias("late_60")
+    group = ["topic", "day"]
+    r = inputs.readings(spark, data_dir).withColumn("day", F.floor(F.col("ts_s") / 86400).cast("long"))
+    lags = _written_lags(spark, r, group)
+    qs = scans.exact_quantiles(lags, group, "lag_us", {"p50": 500, "p99": 990})
+    extra = lags.groupBy(*group).agg(
+        F.max(_seconds("lag_us")).alias("max"), F.count(F.when(F.col("lag_us") > 60_000_000, 1)).alias("late_60")
     )
-    out = qs.join(extra, ["topic", "day"])
-    return out.select(
-        "topic",
-        "day",
-        "n",
-        (F.col("p50") / F.lit(1_000_000.0)).alias("p50"),
-        (F.col("p99") / F.lit(1_000_000.0)).alias("p99"),
-        "max",
-        "late_60",
+    return qs.join(extra, group).select(*group, "n", _seconds("p50").alias("p50"), _seconds("p99").alias("p99"), "max", "late_60")
+
+
+def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lag percentiles per topic partition, reactor topics included, to find slow producers."""
+    group = ["topic", "partition"]
+    cls = records.classify_records(
+        read_messages(spark, data_dir),
+        inputs.registry(spark, data_dir),
+        [*SENSOR_TOPICS, *REACTOR_TOPICS],
+        {"ts_s": records.READING_FIELDS["ts_s"]},
+        keep=("arrival",),
     )
+    lags = _written_lags(spark, cls.where(F.col("reason").isNull()), group)
+    qs = scans.exact_quantiles(lags, group, "lag_us", {"p50": 500, "p90": 900, "p99": 990, "max": 1000})
+    return qs.select(*group, "n", *[_seconds(q).alias(q) for q in ("p50", "p90", "p99", "max")])
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
