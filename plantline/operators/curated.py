@@ -1,79 +1,86 @@
 """Idempotent merges of arriving batches into curated parquet tables.
 
 Tables are partitioned by topic and event day.  A merge reads only the
-partitions the batch touches, combines them with the batch, reduces each
-record identity to one row, writes the result to a staging folder and then
-replaces exactly those partitions (dynamic partition overwrite).  Because
-the reduction keeps a deterministic winner per identity, merging a batch a
-second time, or merging batches in any order, leaves the same table.
+partitions that the batch touches, combines them with the batch and replaces
+exactly those (dynamic partition overwrite).  What is kept does not depend on
+the order of the batches, so merging one a second time changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantline.operators.means import MEAN_SLIDE_S, MEAN_WINDOW_S, window_ends
 
 DAY_S = 86400
+# Days from 2000 to 2099; all other days share one partition.
+FIRST_DAY, LAST_DAY = 10957, 47481
+OTHER_DAYS = -1
 
 
-def event_day(ts: F.Column) -> F.Column:
-    return F.floor(ts / F.lit(DAY_S)).cast("long")
+def event_day(ts: Column) -> Column:
+    """The partition of a time: its day, or one for all days that no clock should show."""
+    day = F.floor(ts / F.lit(DAY_S)).cast("int")
+    return F.when(ts.between(FIRST_DAY * DAY_S, (LAST_DAY + 1) * DAY_S - 1), day).otherwise(F.lit(OTHER_DAYS))
 
 
 def existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def touched(table: DataFrame, parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``table`` in the partitions listed by ``parts``.
+def replace_partitions(rows: DataFrame, table: str, keys: list[str]) -> None:
+    """Write ``rows`` as the new content of their partitions of ``table``.
 
-    ``parts`` names (topic, day) partitions of one batch: at most the topics
-    times the days the batch spans, so it is broadcast without a count.
+    Spark moves the new files into place after all rows are written, so the
+    rows may come from the partitions that they replace.  Rebalancing gives
+    each partition few files, and large ones several tasks.
     """
-    return table.join(F.broadcast(parts.select(*keys).distinct()), keys, "left_semi")
+    writer = rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(table)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, staging: str, keys: list[str]) -> None:
-    """Write ``rows`` as the new content of their partitions of ``table``."""
-    rows.write.partitionBy(*keys).parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
+def merge_by(spark: SparkSession, batch: DataFrame, table: str, identity: list[str]) -> None:
+    """Upsert readings: of those equal in ``identity``, the smallest ``(partition, offset)`` stays.
 
-
-def merge_copies(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
-    """Upsert decoded readings, one row per group of copies.
-
-    ``batch`` has the readings columns plus ``payload`` (the stored bytes);
-    copies share topic, key and payload, and the row with the smallest
-    ``(partition, offset)`` represents them.
+    ``identity`` holds the topic and, directly or by the record's bytes, the event time.
     """
-    batch = batch.withColumn("day", event_day(F.col("ts_s")))
     keys = ["topic", "day"]
+    batch = batch.withColumn("day", event_day(F.col("ts_s")))
     rows = batch
     current = existing(spark, table)
     if current is not None:
-        rows = rows.unionByName(touched(current, batch, keys))
-    cols = ["partition", "offset", "label", "ts_s", "value"]
-    best = F.min_by(F.struct(*cols), F.struct("partition", "offset"))
-    merged = rows.groupBy("topic", "day", "key", "payload").agg(best.alias("_r"))
-    merged = merged.select("topic", "day", "key", "payload", *[F.col(f"_r.{c}").alias(c) for c in cols])
-    replace_partitions(spark, merged, table, staging, keys)
+        rows = rows.unionByName(current.join(batch.select(*keys).distinct(), keys, "left_semi"))
+    rest = [c for c in batch.columns if c not in (*identity, "day")]
+    first = F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("first")
+    merged = rows.groupBy("day", *identity).agg(first).select("day", *identity, *[f"first.{c}" for c in rest])
+    replace_partitions(merged, table, keys)
 
 
-def merge_records(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> DataFrame:
-    """Upsert readings by record identity; returns the batch's touched partitions."""
-    batch = batch.withColumn("day", event_day(F.col("ts_s")))
+def merge_window_means(spark: SparkSession, batch: DataFrame, batch_id: int, sums: str, table: str) -> None:
+    """Bring the sliding means of all windows that a batch touches up to date.
+
+    Each batch keeps its own sums and counts per window under ``sums``, which a
+    repeated merge replaces.  The means follow from the sums of all batches, so
+    late readings correct windows without reading earlier readings again.
+    """
+    ends = F.explode(window_ends(F.col("ts_s"), MEAN_WINDOW_S, MEAN_SLIDE_S)).alias("window_end")
+    parts = batch.select("topic", "label", "value", ends).groupBy("topic", "label", "window_end")
+    parts = parts.agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings"))
+    parts = parts.withColumn("day", event_day(F.col("window_end"))).withColumn("batch", F.lit(batch_id))
+    replace_partitions(parts, sums, ["batch", "topic", "day"])
+    stored = existing(spark, sums)
+    if stored is None:
+        return
     keys = ["topic", "day"]
-    rows = batch
-    current = existing(spark, table)
-    if current is not None:
-        rows = rows.unionByName(touched(current, batch, keys))
-    merged = rows.dropDuplicates(["topic", "partition", "offset"])
-    replace_partitions(spark, merged, table, staging, keys)
-    return batch.select(*keys).distinct()
+    touched = stored.where(F.col("batch") == batch_id).select(*keys).distinct()
+    rows = stored.join(touched, keys, "left_semi").groupBy("topic", "label", "window_end", "day")
+    mean = (F.sum("total") / F.sum("readings")).cast("float").alias("mean")
+    replace_partitions(rows.agg(mean, F.sum("readings").cast("int").alias("n")), table, keys)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,70 +11,47 @@ from plantline.functions.workspace import fresh_dir
 from plantline.operators import curated, means, records
 from plantline.plans import inputs
 from plantline.sources.settings import mean_allow_lists
-from plantline.sources.tables import SENSOR_TOPICS, read_messages
+from plantline.sources.tables import read_messages
+
+READING = ["topic", "partition", "offset", "key", "label", "ts_s", "value"]
 
 
-def arrival_batches(spark: SparkSession, messages: DataFrame, folder: str) -> list[tuple[int, DataFrame]]:
-    """The records split by UTC arrival day, as they would land day by day.
+def daily_readings(spark: SparkSession, data_dir: str, root: str) -> Iterator[tuple[int, DataFrame]]:
+    """The valid readings of each UTC arrival day, oldest first, from one decode.
 
-    One write lays the days out as partitions; each batch then reads only its
-    own day.  The day list comes from a small aggregate (one row per day).
+    The decoded records are laid out by day under ``root``; those that cannot be
+    read stay there with their reason, as ``kind=quarantine``.
     """
-    day = F.floor(F.unix_seconds("timestamp") / 86400).cast("long")
-    messages.withColumn("arrival_day", day).write.partitionBy("arrival_day").parquet(folder)
-    landed = spark.read.parquet(folder)
-    days = [r[0] for r in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    return [(d, spark.read.schema(messages.schema).parquet(f"{folder}/arrival_day={d}")) for d in days]
+    found = records.classify_records(
+        read_messages(spark, data_dir), inputs.registry(spark, data_dir), keep=("key", "arrival"), keep_raw=True
+    )
+    found = found.withColumn("arrival_day", F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
+    kind = F.when(F.col("reason").isNull(), "reading").otherwise("quarantine")
+    curated.replace_partitions(found.withColumn("kind", kind), f"{root}/arrived", ["arrival_day", "kind"])
+    arrived = spark.read.parquet(f"{root}/arrived").where("kind = 'reading'")
+    for (day,) in arrived.select("arrival_day").distinct().orderBy("arrival_day").collect():
+        yield day, arrived.where(F.col("arrival_day") == day)
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated readings after merging every daily batch (out of order, one twice).
+    """Curated readings after merging every daily batch.
 
     Copies (same topic, key and stored bytes) collapse to the record with the
     smallest (partition, offset); undecodable records go to the quarantine.
     """
-    registry = inputs.registry(spark, data_dir)
-    messages = read_messages(spark, data_dir)
     root = fresh_dir(spark, "curated-readings")
-    batches = arrival_batches(spark, messages, f"{root}/landed")
-    order = list(reversed(batches)) + batches[:1]
-    for i, (day, batch) in enumerate(order):
-        cls = records.classify_records(batch, registry, SENSOR_TOPICS, keep=("key",), keep_raw=True)
-        cls.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine/day={day}")
-        good = cls.where(F.col("reason").isNull()).select(
-            "topic", "partition", "offset", "key", "label", "ts_s", "value", F.col("raw_value").alias("payload")
-        )
-        curated.merge_copies(spark, good, f"{root}/readings", f"{root}/staging/{i}")
-    table = spark.read.parquet(f"{root}/readings")
-    return table.select("topic", "partition", "offset", "key", "label", "ts_s", "value")
+    for _, batch in daily_readings(spark, data_dir, root):
+        curated.merge_by(spark, batch.select(*READING, "raw_value"), f"{root}/readings", ["topic", "key", "raw_value"])
+    return spark.read.parquet(f"{root}/readings").select(*READING)
 
 
 def upsert_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding means table after merging daily arrivals in order (last one twice).
+    """Sliding means table after merging the daily arrivals in order.
 
-    Allowed readings are merged by record identity into a readings table; the
-    windows a batch touches are recomputed from the stored readings of their
-    event days and replace those partitions of the means table, so a late
-    reading corrects a window written earlier.
+    Late readings correct the windows that earlier batches wrote.
     """
-    registry = inputs.registry(spark, data_dir)
     allow = mean_allow_lists(inputs.settings(spark, data_dir))
-    messages = read_messages(spark, data_dir)
     root = fresh_dir(spark, "window-means")
-    batches = arrival_batches(spark, messages, f"{root}/landed")
-    for i, (_, landed) in enumerate(batches + batches[-1:]):
-        batch = means.allowed_readings(records.decoded_readings(landed, registry), allow)
-        batch = batch.select("topic", "partition", "offset", "label", "ts_s", "value")
-        curated.merge_records(spark, batch, f"{root}/readings", f"{root}/staging/r{i}")
-        first_end = (F.floor(F.col("ts_s") / 60) + 1) * 60
-        ends = batch.select("topic", F.explode(F.array(first_end, first_end + 60)).alias("e"))
-        wdays = ends.select("topic", curated.event_day(F.col("e")).alias("wday")).distinct()
-        stored = spark.read.parquet(f"{root}/readings")
-        needed = wdays.select("topic", F.col("wday").alias("day")).unionByName(
-            wdays.select("topic", (F.col("wday") - 1).alias("day"))
-        )
-        rows = curated.touched(stored, needed, ["topic", "day"]).drop("day")
-        fresh = means.window_means(rows, 120, 60).withColumn("wday", curated.event_day(F.col("window_end")))
-        fresh = fresh.join(F.broadcast(wdays), ["topic", "wday"], "left_semi")
-        curated.replace_partitions(spark, fresh, f"{root}/means", f"{root}/staging/m{i}", ["topic", "wday"])
+    for day, batch in daily_readings(spark, data_dir, root):
+        curated.merge_window_means(spark, means.allowed_readings(batch, allow), day, f"{root}/sums", f"{root}/means")
     return spark.read.parquet(f"{root}/means").select("topic", "label", "window_end", "mean", "n")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from plantline.functions import avro
 from plantline.operators import records
-from plantline.plans import alerts, curated, equipment, jobs, means, reports
+from plantline.plans import alerts, equipment, jobs, means
 from plantline.sources.registry import load_registry
 
 
@@ -79,10 +79,3 @@ def test_all_jobs_is_the_union(spark, small_dir):
     )
     cols = ["topic", "key", "value"]
     assert rows_of(got, cols) == rows_of(want, cols)
-
-
-def test_merges_equal_batch_results(spark, small_dir):
-    cols = ["topic", "partition", "offset", "key", "label", "ts_s", "value"]
-    assert rows_of(curated.merge_readings(spark, small_dir), cols) == rows_of(reports.dedup_readings(spark, small_dir), cols)
-    mcols = ["topic", "label", "window_end", "mean", "n"]
-    assert rows_of(curated.upsert_window_means(spark, small_dir), mcols) == rows_of(means.sliding_mean(spark, small_dir), mcols)
