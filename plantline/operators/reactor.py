@@ -8,7 +8,7 @@ batch (or a few, when a reactor's batch counter restarts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GASES = ("n2", "h2", "nh3")
@@ -20,6 +20,7 @@ def pair_feed_product(readings: DataFrame, max_delay_s: int = 60) -> DataFrame:
     feed = base.where(F.col("topic") == "reactor_feed").select(
         F.col("key").alias("f_key"),
         F.col("label").alias("f_label"),
+        F.col("partition").alias("feed_partition"),
         F.col("offset").alias("feed_offset"),
         F.col("ts_s").alias("feed_ts_s"),
         *[F.col(g).alias(f"feed_{g}") for g in GASES],
@@ -27,6 +28,7 @@ def pair_feed_product(readings: DataFrame, max_delay_s: int = 60) -> DataFrame:
     prod = base.where(F.col("topic") == "reactor_product").select(
         F.col("key").alias("q_key"),
         F.col("label").alias("q_label"),
+        F.col("partition").alias("product_partition"),
         F.col("offset").alias("product_offset"),
         F.col("ts_s").alias("product_ts_s"),
         *[F.col(g).alias(f"product_{g}") for g in GASES],
@@ -42,7 +44,9 @@ def pair_feed_product(readings: DataFrame, max_delay_s: int = 60) -> DataFrame:
     return pairs.select(
         F.col("f_key").alias("key"),
         F.col("f_label").alias("label"),
+        "feed_partition",
         "feed_offset",
+        "product_partition",
         "product_offset",
         "feed_ts_s",
         "product_ts_s",
@@ -51,6 +55,20 @@ def pair_feed_product(readings: DataFrame, max_delay_s: int = 60) -> DataFrame:
     )
 
 
+def reaction_efficiency() -> Column:
+    """Share of the ammonia that a pair's feed could still give which its product holds.
+
+    The reaction N2 + 3 H2 -> 2 NH3 lowers the total amount of gas, so fractions
+    are compared per nitrogen atom, whose number stays.  The scarcer of nitrogen
+    and hydrogen limits what the feed can give; null when that is nothing.
+    """
+    feed_atoms = 2 * F.col("feed_n2") + F.col("feed_nh3")
+    product_atoms = 2 * F.col("product_n2") + F.col("product_nh3")
+    gained = F.try_divide("product_nh3", product_atoms) - F.try_divide("feed_nh3", feed_atoms)
+    possible = F.try_divide(F.least(2 * F.col("feed_n2"), 2 * F.col("feed_h2") / 3), feed_atoms)
+    return F.try_divide(gained, possible)
+
+
 def efficiency(pairs: DataFrame) -> DataFrame:
     """Reaction performance per reactor and day from paired gas readings.
 

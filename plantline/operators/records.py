@@ -168,6 +168,11 @@ def reactor_readings(messages: DataFrame, registry: Registry) -> DataFrame:
     return df.where(F.col("reason").isNull()).drop("reason")
 
 
+def clock_fault(ts_s: Column, arrival_s: Column) -> Column:
+    """``future`` for times over a minute after arrival, ``stale`` for over a week before it, else null."""
+    return F.when(ts_s > arrival_s + 60, "future").when(ts_s < arrival_s - 604800, "stale")
+
+
 def decode_with_latest(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:
     """Sensor records read as the shipped jobs read them.
 

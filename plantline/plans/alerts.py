@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.keys import unit_of
+from plantline.functions.workspace import fresh_dir
 from plantline.operators import alerts as ops
-from plantline.operators import scans
+from plantline.operators import equipment, scans, thresholds
 from plantline.plans import inputs, means
 from plantline.sources import settings as cfg
 from plantline.sources.tables import INSPECTIONS, read_table
@@ -186,3 +187,17 @@ def alert_followup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_next.state").alias("state"),
         ((F.col("_back") - F.col("_next._back")).cast("double") / F.lit(1_000_000.0)).alias("delay_s"),
     )
+
+
+def fit_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and level the threshold that best separates inspected states, beside the configured one."""
+    rules = cfg.alert_rules(inputs.settings(spark, data_dir))
+    pairs = F.array(
+        F.struct(F.lit(ops.WARNING).alias("level"), F.col("warning").alias("configured")),
+        F.struct(F.lit(ops.CRITICAL).alias("level"), F.col("critical").alias("configured")),
+    )
+    states = equipment.agreed_states(read_table(spark, data_dir, INSPECTIONS)).where(F.col("state").isin(*equipment.STATES))
+    readings = levels(spark, data_dir).where(~F.isnan("value")).join(states, "key")
+    path = fresh_dir(spark, "state-counts")
+    thresholds.state_counts(readings).write.parquet(path)
+    return thresholds.best_thresholds(spark.read.parquet(path), rules.select(F.col("sensor_type").alias("topic"), F.inline(pairs)))

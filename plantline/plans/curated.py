@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.workspace import fresh_dir
-from plantline.operators import curated, means, records
+from plantline.operators import curated, means, records, recovery
 from plantline.plans import inputs
 from plantline.sources.settings import mean_allow_lists
 from plantline.sources.tables import read_messages
@@ -16,19 +16,23 @@ from plantline.sources.tables import read_messages
 READING = ["topic", "partition", "offset", "key", "label", "ts_s", "value"]
 
 
-def daily_readings(spark: SparkSession, data_dir: str, root: str) -> Iterator[tuple[int, DataFrame]]:
-    """The valid readings of each UTC arrival day, oldest first, from one decode.
+def arrived_records(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Every sensor record, decoded once and laid out by UTC arrival day under ``root``.
 
-    The decoded records are laid out by day under ``root``; those that cannot be
-    read stay there with their reason, as ``kind=quarantine``.
+    Records that cannot be read are there with their reason, as ``kind=quarantine``.
     """
     found = records.classify_records(
         read_messages(spark, data_dir), inputs.registry(spark, data_dir), keep=("key", "arrival"), keep_raw=True
     )
-    found = found.withColumn("arrival_day", F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
     kind = F.when(F.col("reason").isNull(), "reading").otherwise("quarantine")
-    curated.replace_partitions(found.withColumn("kind", kind), f"{root}/arrived", ["arrival_day", "kind"])
-    arrived = spark.read.parquet(f"{root}/arrived").where("kind = 'reading'")
+    found = found.withColumn("kind", kind).withColumn("arrival_day", F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
+    curated.replace_partitions(found, f"{root}/arrived", ["arrival_day", "kind"])
+    return spark.read.parquet(f"{root}/arrived")
+
+
+def daily_readings(spark: SparkSession, data_dir: str, root: str) -> Iterator[tuple[int, DataFrame]]:
+    """The valid readings of each arrival day, oldest first."""
+    arrived = arrived_records(spark, data_dir, root).where("kind = 'reading'")
     for (day,) in arrived.select("arrival_day").distinct().orderBy("arrival_day").collect():
         yield day, arrived.where(F.col("arrival_day") == day)
 
@@ -55,3 +59,22 @@ def upsert_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     for day, batch in daily_readings(spark, data_dir, root):
         curated.merge_window_means(spark, means.allowed_readings(batch, allow), day, f"{root}/sums", f"{root}/means")
     return spark.read.parquet(f"{root}/means").select("topic", "label", "window_end", "mean", "n")
+
+
+def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of quarantined records that can still be read, with how each was recovered.
+
+    They are merged into the table of decoded readings by record identity, so
+    doing it again adds nothing; all other records stay in the quarantine.
+    """
+    root = fresh_dir(spark, "recovery")
+    arrived = arrived_records(spark, data_dir, root)
+    quarantine = arrived.where("kind = 'quarantine'").select(
+        *records.IDENTITY, "key", F.col("raw_value").alias("value"), "schema_id", "reason", "arrival"
+    )
+    recovery.recovered(quarantine, inputs.registry(spark, data_dir)).write.parquet(f"{root}/recovered")
+    found = spark.read.parquet(f"{root}/recovered")
+    for rows in (arrived.where("kind = 'reading'"), found):
+        curated.merge_by(spark, rows.select(*READING, "arrival"), f"{root}/readings", records.IDENTITY)
+    quarantine.join(found, records.IDENTITY, "left_anti").write.parquet(f"{root}/quarantine")
+    return found

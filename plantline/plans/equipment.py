@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +9,12 @@ from pyspark.sql import functions as F
 from plantline.functions.workspace import fresh_dir, stable_dir
 from plantline.operators import equipment as ops
 from plantline.plans import inputs
+from plantline.sources import models
 from plantline.sources.tables import INSPECTIONS, JOINED_SENSORS, read_table
 
+RETRAINING = (
+    "week_start date, n_train bigint, n_test bigint, candidate_accuracy double, current_accuracy double, promoted boolean"
+)
 
 # The four-way key join stated in SQL over the decoded readings.
 SENSOR_JOIN_SQL = """
@@ -99,7 +101,7 @@ def state_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.label_conflicts(read_table(spark, data_dir, INSPECTIONS))
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
+def model_store(spark: SparkSession, data_dir: str) -> str:
     return stable_dir(spark, "state-model", data_dir)
 
 
@@ -107,44 +109,60 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.training_examples(sensor_join(spark, data_dir), read_table(spark, data_dir, INSPECTIONS))
 
 
-def fit_state_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    """Fit the state model on every labelled sample and save it for scoring."""
-    path = path or model_path(spark, data_dir)
-    # The estimators each pass over the examples; keep them instead of
-    # re-running the decode and join for every stage.
-    train = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = ops.state_pipeline().fit(train)
-    finally:
-        train.unpersist()
-    model.write().save(path)
-    return model
+def written_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training examples from a table, as every fit passes over them many times."""
+    path = fresh_dir(spark, "state-examples")
+    examples(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def load_state_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    """The saved state model; fitted and saved first when none exists yet."""
-    path = path or model_path(spark, data_dir)
-    try:
-        spark.read.text(f"{path}/metadata")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return fit_state_model(spark, data_dir, path)
-    return PipelineModel.load(path)
+def load_state_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The state model in service; fitted on every labelled sample when none is yet."""
+    store = model_store(spark, data_dir)
+    model = models.in_service(spark, store)
+    if model is None:
+        model = ops.fit(written_examples(spark, data_dir))
+        models.put_into_service(spark, model, store)
+    return model
 
 
 def train_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the state model; the model fitted on all labels is saved."""
-    load_state_model(spark, data_dir)
-    ex = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    out = ops.held_out_predictions(ex)
-    # Predictions are written so the examples can be released.
+    """Held-out predictions of the state model; the one fitted on all present labels enters service."""
+    found = written_examples(spark, data_dir)
+    models.put_into_service(spark, ops.fit(found), model_store(spark, data_dir))
     path = fresh_dir(spark, "state-model-holdout")
-    out.write.parquet(path)
-    ex.unpersist()
+    ops.held_out_predictions(found).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def retrain_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retraining over the inspections so far, one row per week with examples.
+
+    A candidate learns from all earlier weeks.  It and the model in service are
+    judged on the week's examples; the candidate enters service if it does at
+    least as well.  Only the weeks and their counts pass through the driver.
+    """
+    path = fresh_dir(spark, "dated-examples")
+    first = read_table(spark, data_dir, INSPECTIONS).groupBy("key").agg(F.min("inspected_at").alias("inspected_at"))
+    week = F.to_date(F.date_trunc("week", "inspected_at")).alias("week_start")
+    examples(spark, data_dir).join(first.select("key", week), "key").write.parquet(path)
+    dated = spark.read.parquet(path)
+    current, before, out = None, 0, []
+    for start, count in dated.groupBy("week_start").count().orderBy("week_start").collect():
+        if before:
+            test = dated.where(F.col("week_start") == start)
+            candidate = ops.fit(dated.where(F.col("week_start") < start))
+            reached = ops.accuracy(candidate, test)
+            standing = ops.accuracy(current, test) if current else None
+            promoted = standing is None or reached >= standing
+            if promoted:
+                current = candidate
+                models.put_into_service(spark, current, model_store(spark, data_dir))
+            out.append((start, before, count, reached, standing, promoted))
+        before += count
+    return spark.createDataFrame(out, RETRAINING)
+
+
 def equipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined sample scored with the saved state model."""
     model = load_state_model(spark, data_dir)

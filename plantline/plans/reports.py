@@ -160,9 +160,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings stamped over a minute after arrival, or a week or more before it."""
     r = inputs.readings(spark, data_dir).withColumn("arrival_s", F.unix_seconds("arrival"))
-    fault = F.when(F.col("ts_s") > F.col("arrival_s") + 60, "future").when(
-        F.col("ts_s") < F.col("arrival_s") - 604800, "stale"
-    )
+    fault = records.clock_fault(F.col("ts_s"), F.col("arrival_s"))
     out = r.select("topic", "partition", "offset", "ts_s", "arrival_s", fault.alias("fault"))
     return out.where(F.col("fault").isNotNull())
 

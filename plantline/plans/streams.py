@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.functions.workspace import fresh_dir
+from plantline.functions.workspace import fresh_dir, stable_dir
 from plantline.operators import alerts as alert_ops
 from plantline.plans import equipment as equipment_plans
 from plantline.plans import inputs
@@ -17,7 +17,7 @@ from plantline.sources import arrivals
 from plantline.sources.settings import alert_rules
 from plantline.sources.tables import SENSOR_TOPICS, read_message_stream, read_messages
 from plantline.streaming import alerts as alert_stream_ops
-from plantline.streaming import joins, means, pipeline
+from plantline.streaming import joins, means, pipeline, status
 from plantline.streaming.runner import drain, drain_and_stop
 
 
@@ -84,3 +84,12 @@ def idle_state_expiry(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> D
     levels = _level_stream(spark, data_dir, _arrival_stream(spark, data_dir))
     out = alert_stream_ops.alert_stream(levels, idle_timeout_ms=idle_ms)
     return drain_and_stop(spark, out, "alert-expiry").withColumn("expiry_ms", F.lit(idle_ms))
+
+
+def unit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status board of all units, brought up to date with what has arrived since the last call."""
+    root = stable_dir(spark, "unit-status", data_dir)
+    pipeline.start_decoder(read_message_stream(spark, data_dir), inputs.registry(spark, data_dir), root).awaitTermination()
+    readings = pipeline.readings(spark, root, streaming=True)
+    status.start_board(readings, inputs.settings(spark, data_dir), root).awaitTermination()
+    return status.read_board(spark, root)

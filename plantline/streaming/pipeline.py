@@ -24,7 +24,7 @@ from plantline.operators import equipment as equipment_ops
 from plantline.operators import publish, records
 from plantline.sources import settings as cfg
 from plantline.sources.registry import Registry
-from plantline.sources.tables import JOINED_SENSORS
+from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS
 from plantline.streaming import alerts as alert_stream_ops
 from plantline.streaming.means import ARRIVAL_DELAY, mean_stream
 from plantline.streaming.runner import start
@@ -37,9 +37,18 @@ RECORD_SCHEMA = (
 CLOCK_AHEAD_S = 3600
 
 
-def start_decoder(messages: DataFrame, registry: Registry, root: str, available_now: bool = True) -> StreamingQuery:
-    """Write every sensor record once: its fields if valid, else its bytes and the reason."""
-    cls = records.classify_records(messages, registry, keep=("key", "arrival"), keep_raw=True, watermark=ARRIVAL_DELAY)
+def start_decoder(
+    messages: DataFrame,
+    registry: Registry,
+    root: str,
+    available_now: bool = True,
+    topics=SENSOR_TOPICS,
+    fields=records.READING_FIELDS,
+) -> StreamingQuery:
+    """Write every record of ``topics`` once: its fields if valid, else its bytes and the reason."""
+    cls = records.classify_records(
+        messages, registry, topics, fields, keep=("key", "arrival"), keep_raw=True, watermark=ARRIVAL_DELAY
+    )
     valid = F.col("reason").isNull()
     rows = cls.withColumn("valid", valid).withColumn("value_bytes", F.when(~valid, F.col("raw_value"))).drop("raw_value")
     return start(

@@ -3,7 +3,9 @@ import pytest
 
 from brute import arrow, decoded, read
 from helpers import rows_of
+from plantline.operators import equipment as ops
 from plantline.plans import equipment
+from plantline.sources import models
 
 JOIN_COLS = ["key", "p_offset", "t_offset", "h_offset", "v_offset", "equipment_type", "pressure", "temperature", "humidity", "vibration"]
 
@@ -65,6 +67,7 @@ def test_model_and_scoring(spark, mid_dir):
     held = equipment.train_state_model(spark, mid_dir).collect()
     assert held and {r.predicted_state for r in held} <= {"normal", "worn", "fault"}
     assert len({r.key for r in held}) == len(held)
+    assert len(held) < 200 or sum(r.predicted_state == r.state for r in held) >= 0.8 * len(held)
     scored = equipment.equipment_state(spark, mid_dir)
     rows = scored.collect()
     assert len(rows) == equipment.sensor_join(spark, mid_dir).count()
@@ -87,10 +90,30 @@ def test_correlation_nulls(spark, odd_dir):
 
 def test_training_takes_any_number_of_labels(spark):
     # Made-up samples under a thousand labels, as junk text gives.
-    from plantline.operators import equipment as ops
-
     rows = [(f"junk {i}", 1.0 * i, 2.0, 3.0, float(i % 2), ("normal", "worn")[i % 2]) for i in range(1000)]
     examples = spark.createDataFrame(rows, f"equipment_type string, {', '.join(f'{c} double' for c in ops.FEATURES)}, state string")
-    model = ops.state_pipeline().fit(examples)
-    right = ops._to_state(model, examples).where("state = predicted_state").count()
+    model = ops.fit(examples)
+    right = ops.score(model, examples).where("state = predicted_state").count()
     assert right > 950
+
+
+def test_weekly_retraining(spark, mid_dir):
+    rows = equipment.retrain_state_model(spark, mid_dir).collect()
+    assert rows and rows[0].current_accuracy is None
+    for before, row in zip([None, *rows], rows):
+        assert row.week_start.weekday() == 0
+        assert row.promoted == (row.current_accuracy is None or row.current_accuracy <= row.candidate_accuracy)
+        assert min(row.n_train, row.n_test) < 200 or row.candidate_accuracy >= 0.8
+        assert before is None or row.n_train == before.n_train + before.n_test
+
+
+def test_the_latest_promotion_serves(spark, tmp_path):
+    # Made-up samples: one state only in each half, so the two models disagree.
+    row = ("pump", 1.0, 2.0, 3.0, 4.0)
+    schema = "equipment_type string, pressure float, temperature float, humidity float, vibration float, state string"
+    store = str(tmp_path / "models")
+    assert models.in_service(spark, store) is None
+    for state in ("fault", "normal"):
+        half = spark.createDataFrame([(*row, state)] * 4, schema)
+        models.put_into_service(spark, ops.fit(half), store)
+        assert {r.predicted_state for r in ops.score(models.in_service(spark, store), half).collect()} == {state}
