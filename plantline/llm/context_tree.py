@@ -7,9 +7,10 @@ average of coding all its bits with its own estimate and of leaving them to the
 nodes one byte deeper; the ratio of the two says how far the estimates of all
 depths count in the final mixture.
 
-Nodes with less than a fixed share of all training bytes are left out, their
-bits counting for the node above.  At most ``1 / LEAST_SHARE`` nodes of a depth
-and bit can reach that share, which bounds the tree however large the corpus.
+Every context that occurs has its nodes, so the tree grows with the corpus.  It
+can be weighed in branches: all nodes with the same ``SHARED`` nearest bytes of
+context belong to one.  Only the crown, the nodes of shorter contexts and the
+first of each branch, is common to all, and byte values bound its size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 DEPTH = 5
-LEAST_SHARE = 2.0**-20
+SHARED = 2
 _CACHE = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,10 +62,15 @@ def node_keys(keys: np.ndarray, depth: int, bit: int) -> np.ndarray:
     return (context << np.uint64(8) | path) << np.uint64(3) | np.uint64(depth)
 
 
-def nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def branch(keys: np.ndarray) -> np.ndarray:
+    """The nearest bytes of context, which all deeper nodes of a branch share."""
+    return (keys >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)
+
+
+def nodes(keys: np.ndarray, counts: np.ndarray, least_depth: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every node of the given grams with its zeros and ones."""
     found = []
-    for depth in range(DEPTH + 1):
+    for depth in range(least_depth, DEPTH + 1):
         for bit in range(8):
             ones = (keys >> np.uint64(7 - bit)) & np.uint64(1)
             node, total = count(node_keys(keys, depth, bit) << np.uint64(1) | ones, counts)
@@ -87,16 +93,13 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Tree:
-    """Nodes in ascending order, each with the mixed probability of a one when it is the deepest."""
+class Scorer:
+    """Ascending keys, each with a value from which the probability of a gram follows."""
 
     keys: np.ndarray
-    ones: np.ndarray
+    values: np.ndarray
     cached: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
 
-    def __getstate__(self) -> dict:
-        return {"keys": self.keys, "ones": self.ones, "cached": None}
-
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The logarithm of each text's probability."""
         keys, lengths = grams(texts)
@@ -107,22 +110,42 @@ class Tree:
     def _gram_log10(self, keys: np.ndarray) -> np.ndarray:
         """Look grams up in a cache of fixed size; work out those it lacks."""
         if self.cached is None:
-            self.cached = np.zeros(_CACHE, np.uint64), np.zeros(_CACHE, np.float32)
+            self.cached = empty_cache(), np.zeros(_CACHE, np.float32)
         held, values = self.cached
-        slots = (keys * _SPREAD) >> np.uint64(64 - 21)
+        slots = cache_slots(keys)
         out = values[slots].astype(float)
         missing = np.flatnonzero(held[slots] != keys)
         if len(missing):
             new, at = np.unique(keys[missing], return_inverse=True)
-            found = self._work_out(new)
+            found = self.work_out(new)
             out[missing] = found[at]
-            place = (new * _SPREAD) >> np.uint64(64 - 21)
             # Of grams that share a slot, one is taken for both arrays.
-            place, first = np.unique(place, return_index=True)
+            place, first = np.unique(cache_slots(new), return_index=True)
             held[place], values[place] = new[first], found[first]
         return out
 
-    def _work_out(self, keys: np.ndarray) -> np.ndarray:
+
+def cache_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys * _SPREAD) >> np.uint64(64 - 21)
+
+
+def empty_cache() -> np.ndarray:
+    held = np.zeros(_CACHE, np.uint64)
+    held[0] = 1  # the gram 0 belongs here and is not yet known; 1 belongs elsewhere
+    return held
+
+
+class Known(Scorer):
+    """Grams with the logarithms of their probabilities; holds every gram it is asked for."""
+
+    def work_out(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.keys, keys)]
+
+
+class Tree(Scorer):
+    """Nodes, each with the mixed probability of a one when it is the deepest."""
+
+    def work_out(self, keys: np.ndarray) -> np.ndarray:
         total = np.zeros(len(keys))
         for bit in range(8):
             chance = np.full(len(keys), 0.5)
@@ -131,36 +154,108 @@ class Tree:
                 node = node_keys(keys[open_], depth, bit)
                 at = np.minimum(np.searchsorted(self.keys, node), max(len(self.keys) - 1, 0))
                 hit = self.keys[at] == node if len(self.keys) else np.zeros(len(node), bool)
-                chance[open_[hit]] = self.ones[at[hit]]
+                chance[open_[hit]] = self.values[at[hit]]
                 open_ = open_[~hit]
             one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
             total += np.log10(np.where(one, chance, 1 - chance))
         return total
 
 
-def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
-    """Weigh the depths of a tree given by all its nodes."""
-    order = np.argsort(keys)
-    keys, zeros, ones = keys[order], zeros[order].astype(float), ones[order].astype(float)
-    depths = (keys & np.uint64(7)).astype(int)
-    own = _log_kt(zeros, ones)
-    weighted, left = own.copy(), np.zeros(len(keys))  # left: share of the mixture left to deeper nodes
-    above = np.full(len(keys), -1)
-    for depth in range(DEPTH, 0, -1):
+def _depths(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(7)).astype(int)
+
+
+def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes above those of a depth."""
+    path, context = keys >> np.uint64(3) & np.uint64(255), keys >> np.uint64(11)
+    context &= np.uint64((1 << 8 * (depth - 1)) - 1)
+    return (context << np.uint64(8) | path) << np.uint64(3) | np.uint64(depth - 1)
+
+
+def _climb(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, top: int, weighted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh ascending nodes from the deepest up to depth ``top``.
+
+    Returns their weighted probabilities, the share of each one's mixture that is
+    left to deeper nodes, and the place of the node above.
+    """
+    depths, own = _depths(keys), _log_kt(zeros, ones)
+    weighted = own.copy() if weighted is None else weighted.copy()
+    left, above = np.zeros(len(keys)), np.full(len(keys), -1)
+    for depth in range(DEPTH, top, -1):
         child = np.flatnonzero(depths == depth)
-        path, context = keys[child] >> np.uint64(3) & np.uint64(255), keys[child] >> np.uint64(11)
-        shorter = context & np.uint64((1 << 8 * (depth - 1)) - 1)
-        above[child] = parent = np.searchsorted(keys, (shorter << np.uint64(8) | path) << np.uint64(3) | np.uint64(depth - 1))
+        above[child] = parent = np.searchsorted(keys, _shorter(keys[child], depth))
         inner = np.unique(parent)
-        deeper, of0, of1 = (np.bincount(parent, x[child], len(keys))[inner] for x in (weighted, zeros, ones))
-        split = deeper + _log_kt(zeros[inner] - of0, ones[inner] - of1)
+        split = np.bincount(parent, weighted[child], len(keys))[inner]
         weighted[inner] = np.logaddexp(own[inner], split) - np.log(2)
         left[inner] = np.exp(split - np.log(2) - weighted[inner])
-    estimate = (ones + 0.5) / (zeros + ones + 1)
-    mixed, rest = np.zeros(len(keys)), np.ones(len(keys))
-    for depth in range(1, DEPTH + 1):
+    return weighted, left, above
+
+
+def _descend(keys: np.ndarray, estimate: np.ndarray, left: np.ndarray, above: np.ndarray, mixed: np.ndarray, rest: np.ndarray, top: int) -> None:
+    """Fill in what the nodes above add to each node's mixture, and the share they leave it."""
+    depths = _depths(keys)
+    for depth in range(top + 1, DEPTH + 1):
         child = np.flatnonzero(depths == depth)
         parent = above[child]
         mixed[child] = mixed[parent] + rest[parent] * (1 - left[parent]) * estimate[parent]
         rest[child] = rest[parent] * left[parent]
+
+
+@dataclass
+class Crown:
+    """First nodes of all branches, ascending, as ``_descend`` leaves them, and the tree of shorter contexts."""
+
+    keys: np.ndarray
+    mixed: np.ndarray
+    rest: np.ndarray
+    short: Tree
+
+
+def branch_roots(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First nodes of the branches that the grams make up: key, zeros, ones, weighted probability."""
+    found, zeros, ones = nodes(keys, counts, SHARED)
+    weighted, _, _ = _climb(found, zeros, ones, SHARED)
+    first = _depths(found) == SHARED
+    return found[first], zeros[first], ones[first], weighted[first]
+
+
+def join_branches(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> Crown:
+    """The crown above the first nodes of all branches."""
+    levels = [(keys, zeros, ones, weighted)]
+    for depth in range(SHARED, 0, -1):
+        keys, at = np.unique(_shorter(keys, depth), return_inverse=True)
+        zeros, ones = (np.bincount(at, n, len(keys)) for n in (zeros, ones))
+        levels.append((keys, zeros, ones, _log_kt(zeros, ones)))
+    keys, zeros, ones, weighted = (np.concatenate(x) for x in zip(*levels))
+    order = np.argsort(keys)
+    keys, zeros, ones = keys[order], zeros[order], ones[order]
+    _, left, above = _climb(keys, zeros, ones, 0, weighted[order])
+    estimate, mixed, rest = (ones + 0.5) / (zeros + ones + 1), np.zeros(len(keys)), np.ones(len(keys))
+    _descend(keys, estimate, left, above, mixed, rest, 0)
+    first = _depths(keys) == SHARED
+    return Crown(keys[first], mixed[first], rest[first], Tree(keys[~first], (mixed + rest * estimate)[~first]))
+
+
+def grow(keys: np.ndarray, counts: np.ndarray, crown: Crown) -> Tree:
+    """The tree of the branches that the grams make up, under the crown of all."""
+    found, zeros, ones = nodes(keys, counts, SHARED)
+    _, left, above = _climb(found, zeros, ones, SHARED)
+    estimate, mixed, rest = (ones + 0.5) / (zeros + ones + 1), np.zeros(len(found)), np.ones(len(found))
+    first = np.flatnonzero(_depths(found) == SHARED)
+    at = np.searchsorted(crown.keys, found[first])
+    mixed[first], rest[first] = crown.mixed[at], crown.rest[at]
+    _descend(found, estimate, left, above, mixed, rest, SHARED)
+    values = np.concatenate([mixed + rest * estimate, crown.short.values])
+    found = np.concatenate([found, crown.short.keys])
+    order = np.argsort(found)
+    return Tree(found[order], values[order].astype(np.float32))
+
+
+def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
+    """Weigh the depths of a tree given by all its nodes."""
+    order = np.argsort(keys)
+    keys, zeros, ones = keys[order], zeros[order], ones[order]
+    _, left, above = _climb(keys, zeros, ones, 0)
+    estimate, mixed, rest = (ones + 0.5) / (zeros + ones + 1), np.zeros(len(keys)), np.ones(len(keys))
+    _descend(keys, estimate, left, above, mixed, rest, 0)
     return Tree(keys, (mixed + rest * estimate).astype(np.float32))

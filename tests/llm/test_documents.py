@@ -110,6 +110,17 @@ def test_context_tree_is_a_distribution():
     assert tree.log10([b"the cat\n"])[0] > tree.log10([b"tac eht\n"])[0] + 3
 
 
+def test_rare_contexts_stay_in_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(byte_lm, "LOT_CHARS", 1 << 20)
+    texts = ["the cat sat on the mat " * 8000] * 24 + ["quixotic zebras vex\0\0\0\0\0\0\0 jumpy wolves"] * 2 + ["", None, "quixotic unseen wolves é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    learned = docs.where("doc_id < 26").select("text")
+    found = {r["doc_id"]: r["score"] for r in byte_lm.score_texts(docs, byte_lm.train_tree(learned), byte_lm.count_words(learned)).collect()}
+    plain = [b" ".join(byte_lm.words_of(t)) + byte_lm.END for t in texts]
+    whole = context_tree.weigh(*context_tree.nodes(*context_tree.count(context_tree.grams(plain[:26])[0])))
+    assert np.allclose([found[i] for i in range(len(texts))], whole.log10(plain), rtol=1e-3)
+
+
 def test_word_baseline_matches_plain_counts(spark):
     rows = [(i, t) for i, t in enumerate([None, "", "a b A", "b  c\n", "unseen"] * 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
