@@ -1,12 +1,13 @@
 """Toxicity by averaged subword embeddings and a linear softmax.
 
 A word is the mean of the embeddings of its character n-grams and of itself, a
-text the mean of its words, and a softmax over two classes reads the text's
-vector.  Embeddings and softmax are trained together, so a misspelling that was
+passage the mean of its words, and a softmax over two classes reads the passage's
+vector.  A text is as toxic as its most toxic passage of ``PASSAGE`` words, so
+clean words around a passage do not hide it.  Embeddings and softmax are trained together, so a misspelling that was
 never seen still lies near the word it shares n-grams with.
 
 As everything before the softmax is a mean, each word adds a fixed amount to a
-text's margin.  Workers remember these amounts, which makes scoring a lookup
+passage's margin.  Workers remember these amounts, which makes scoring a lookup
 per word.
 
 Texts without words, null texts included, have the margin of the bias alone.
@@ -29,6 +30,9 @@ GRAMS = (3, 4)
 EPOCHS = 40
 RATE = 0.5
 BATCH = 64
+PASSAGE = 12
+# Times the model is fitted anew on the passages that it finds most toxic.
+REFITS = 2
 # Labelled documents of each class that the model is fitted on, at most.  Linear
 # models of this size gain little from more.
 SAMPLE_PER_CLASS = 1000
@@ -61,19 +65,43 @@ class Model:
             margin = self.words[word] = float(self.rows[subwords(word)].mean())
         return margin
 
+    def worst(self, words: list[str]) -> tuple[int, float]:
+        """Start and mean margin of the most toxic of all passages; a shorter text is one passage."""
+        if not words:
+            return 0, 0.0
+        size = min(PASSAGE, len(words))
+        sums = np.cumsum([0.0, *map(self.word, words)])
+        sums = sums[size:] - sums[:-size]
+        start = int(sums.argmax())
+        return start, float(sums[start]) / size
+
     def score(self, text: str | None) -> float:
-        """Probability that the text is toxic."""
-        words = (text or "").lower().split()
-        margin = self.bias + (sum(map(self.word, words)) / len(words) if words else 0.0)
+        """Probability that the text has a toxic passage."""
+        margin = self.bias + self.worst((text or "").lower().split())[1]
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
-    """Train embeddings and softmax jointly with Adagrad on batches of texts."""
+    """Train on whole texts, then on the passages that the models so far found most toxic.
+
+    Those of earlier models stay, or the next one forgets that they are clean.
+    """
+    words = [(text or "").lower().split() for text in texts]
+    model = _fit(words, toxic, seed)
+    passages: list[list[str]] = []
+    for refits in range(1, REFITS + 1):
+        starts = [model.worst(w)[0] for w in words]
+        passages += [w[i : i + PASSAGE] for w, i in zip(words, starts)]
+        model = _fit(passages, np.tile(toxic, refits), seed)
+    return model
+
+
+def _fit(texts: list[list[str]], toxic: np.ndarray, seed: int) -> Model:
+    """Train embeddings and softmax jointly with Adagrad on batches of texts, given as their words."""
     vocabulary: dict[str, int] = {}
     bags = []
-    for text in texts:
-        found = [vocabulary.setdefault(w, len(vocabulary)) for w in (text or "").lower().split()]
+    for words in texts:
+        found = [vocabulary.setdefault(w, len(vocabulary)) for w in words]
         bags.append(np.unique(np.array(found, np.int64), return_counts=True))
     grams = [np.array(subwords(w)) for w in vocabulary]
     gram_ends = np.cumsum([0, *map(len, grams)])

@@ -99,6 +99,17 @@ def test_toxicity_catches_unseen_spellings():
     assert 0 <= model.score(None) == model.score("") <= 1
 
 
+def test_toxic_passage_in_a_long_clean_text():
+    # Made-up texts; the toxic ones have a few invented words.
+    rng = random.Random(4)
+    words = ["river", "stone", "walking", "evening", "letter", "garden", "window", "morning"]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(200)]
+    toxic = np.arange(200) % 2
+    model = toxicity.fit([t + " zuckratte blorvik" * 3 if bad else t for t, bad in zip(texts, toxic)], toxic)
+    clean = " ".join(rng.choices(words, k=3000))
+    assert model.score(f"{clean} {'zuckratte blorvik ' * 3} {clean}") > 0.5 > model.score(clean)
+
+
 def test_context_tree_is_a_distribution():
     text = b"the cat sat on the mat\n" * 50
     keys, counts = context_tree.count(context_tree.grams([text])[0])
