@@ -28,6 +28,7 @@ from plantline.llm.saved import saved
 
 LEAST_DOCUMENTS = 10
 LEAST_CHARS = 1
+_CROWDS_PER_PARTITION = 4
 _SPACE = " \t\n\x0b\x0c\r"
 _DOCUMENT = ["id", "content"]
 _KEY = ["hash", "second_hash"]
@@ -66,18 +67,34 @@ def _hashed_lines(documents: DataFrame, least_chars: int) -> DataFrame:
 def keep_bitmaps(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``keep``: 64 lines to a long, lowest bit first, for each ``id`` and ``content``."""
     lines = saved(_hashed_lines(documents, least_chars), "line-hashes")
-    together = lines.repartitionByRange(*_KEY, *_DOCUMENT)
+    together = lines.where("hash IS NOT NULL").repartitionByRange(*_KEY, *_DOCUMENT)
     in_document = Window.partitionBy(*_KEY, *_DOCUMENT).orderBy("place")
     ordered = saved(together.withColumn("begins", F.row_number().over(in_document) == 1), "line-order")
 
-    found = ordered.where("begins AND hash IS NOT NULL").groupBy(*_KEY).agg(F.count(F.lit(1)).alias("documents"))
-    common = found.where(F.col("documents") >= least_documents).select(*_KEY, F.lit(1).cast("long").alias("common"))
-    bit = F.call_function("shiftleft", F.coalesce("common", F.lit(0).cast("long")), F.col("place") % 64)
-    words = ordered.join(common, _KEY, "left").groupBy(*_DOCUMENT, F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("dropped"))
+    found = ordered.where("begins").groupBy(*_KEY).agg(F.count(F.lit(1)).alias("documents"))
+    common = saved(found.where(F.col("documents") >= least_documents), "common-lines")
+    places = _with_keys(ordered, common).select(*_DOCUMENT, "place", F.lit(1).cast("long").alias("common"))
+    places = places.union(lines.where("place % 64 = 0").select(*_DOCUMENT, "place", F.lit(0).cast("long")))
+    bit = F.call_function("shiftleft", F.col("common"), F.col("place") % 64)
+    words = places.groupBy(*_DOCUMENT, F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("dropped"))
     in_order = F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("dropped").alias("kept"))))
     return words.groupBy(*_DOCUMENT).agg(in_order["kept"].alias("keep"))
 
 
+def _with_keys(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """The lines whose key is among the common ones.
+
+    Keys held by more documents than a quarter of an average partition's lines are
+    sent to all tasks, so their lines need not meet in one; there are at most four
+    of them per partition.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = F.col("documents") > lines.count() / (partitions * _CROWDS_PER_PARTITION)
+    crowds = F.broadcast(common.where(crowded).select(*_KEY))
+    others = lines.join(crowds, _KEY, "left_anti").join(common.where(~crowded), _KEY, "left_semi")
+    return lines.join(crowds, _KEY, "left_semi").union(others)
+
+
 def drop_common_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
