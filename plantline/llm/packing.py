@@ -34,6 +34,8 @@ END_ID = 2
 # Share of a sequence that a class may leave empty before a piece is cut instead.
 SLACK = 0.01
 LOT_CHARS = 4 << 20
+# Bytes of ids that are handed on at once.
+BATCH_BYTES = 2 << 20
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -99,14 +101,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         tokens = encoding.encoder(model.value, keeps_space=False)
         first = TaskContext.get().partitionId() << 40
         held: list[tuple] = []
+        size = 0
         for sequence in pack(_encoded(batches, tokens), first):
             offset = 0
             for number, (doc_id, start, total, ids) in sequence:
                 held.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, number, offset, ids))
                 offset += len(ids) // 4
-            if len(held) > 2000:
+            size += 4 * offset
+            if size > BATCH_BYTES:
                 yield _batch(held)
-                held = []
+                held, size = [], 0
         yield _batch(held)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
