@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +31,14 @@ def stable_dir(spark: SparkSession, kind: str, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new folder for one run of a job."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, table: str) -> bool:
+    """Whether a Parquet table has been written to this folder."""
+    try:
+        spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True

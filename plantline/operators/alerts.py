@@ -27,7 +27,7 @@ lets it run in parallel without putting a whole group into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,18 +70,29 @@ def _carry(rows: DataFrame, group: list[str], summaries: dict[str, F.Column]) ->
 
 
 def cooldown_alerts(
-    levels: DataFrame, group=("topic", "label"), bucket_s: int = BUCKET_S, checkpoint: bool = True
+    levels: DataFrame,
+    group=("topic", "label"),
+    bucket_s: int = BUCKET_S,
+    checkpoint: bool = True,
+    timers: DataFrame | None = None,
 ) -> DataFrame:
     """Emitted alerts among ``levels`` rows (one row per alert, same columns).
 
     ``levels`` needs ``topic, partition, offset, ts_s, arrival, level,
     cooldown_s`` and the ``group`` columns; ``cooldown_s`` must be constant
-    within a group (null: every breach alerts).
+    within a group (null: every breach alerts).  ``timers`` holds what earlier
+    readings left running, as ``next_timers`` gives it.
     """
     group = list(group)
     cols = levels.columns
-    lv = levels.withColumn("_ok", _order_key())
-    free = lv.where(F.col("cooldown_s").isNull() & (F.col("level") != NORMAL)).select(*cols)
+    if timers is None:
+        running = F.lit(None).cast("long")
+        lv = levels.select("*", running.alias("_w_run"), running.alias("_c_run"))
+    else:
+        carried = timers.select(*group, F.col(WARNING).alias("_w_run"), F.col(CRITICAL).alias("_c_run"))
+        lv = levels.join(carried, group, "left")
+    lv = lv.withColumn("_ok", _order_key())
+    untimed = lv.where(F.col("cooldown_s").isNull() & (F.col("level") != NORMAL)).select(*cols)
 
     timed = lv.where(F.col("cooldown_s").isNotNull()).withColumn(
         "_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)).cast("long")
@@ -111,15 +122,10 @@ def cooldown_alerts(
     last_same = F.when(lvl == WARNING, F.coalesce("_w_loc", "_w_carry")).when(
         lvl == CRITICAL, F.coalesce("_c_loc", "_c_carry")
     )
+    running = F.when(last_n.isNull(), F.when(lvl == WARNING, F.col("_w_run")).otherwise(F.col("_c_run")))
+    free = last_same.isNull() | (last_n.isNotNull() & (last_n > last_same["ok"])) | _cooled_down(last_same["ts"])
     breaches = timed.where(lvl != NORMAL).select(
-        *cols,
-        "_ok",
-        "_bucket",
-        (
-            last_same.isNull()
-            | (last_n.isNotNull() & (last_n > last_same["ok"]))
-            | ((F.col("ts_s") - last_same["ts"]) >= F.col("cooldown_s"))
-        ).alias("_restart"),
+        *cols, "_ok", "_bucket", (free & (running.isNull() | _cooled_down(running))).alias("_restart")
     )
     if checkpoint and not breaches.isStreaming and breaches.sparkSession.sparkContext.getCheckpointDir():
         # Steps 2 and 3 read the breaches twice; materialise them once in the
@@ -146,10 +152,49 @@ def cooldown_alerts(
     )
 
     # 3. Greedy cooldown walk within each segment.
+    breaches = breaches.withColumn("_carried", F.lit(False))
+    if timers is not None:
+        # Breaches before the first restart wait for the timer that was running: it leads their segment.
+        each = F.inline(F.array(*[F.struct(F.lit(x).alias("level"), F.col(x).alias("ts_s")) for x in (WARNING, CRITICAL)]))
+        leads = timers.select(*group, each).where("ts_s IS NOT NULL").select("*", F.lit(True).alias("_restart"), F.lit(True).alias("_carried"))
+        breaches = breaches.unionByName(leads, allowMissingColumns=True)
     segment = [*group, "level", "_seg"]
-    ordered = breaches.repartition(*segment).sortWithinPartitions(*segment, "_ok").select(*cols, "_restart")
-    timed_alerts = ordered.mapInArrow(_cooldown_walk(), ordered.schema).select(*cols)
-    return free.unionByName(timed_alerts)
+    ordered = breaches.repartition(*segment).sortWithinPartitions(*segment, "_ok").select(*cols, "_restart", "_carried")
+    timed_alerts = ordered.mapInArrow(_cooldown_walk(), ordered.schema).where("NOT _carried").select(*cols)
+    return untimed.unionByName(timed_alerts)
+
+
+def _cooled_down(since: Column) -> Column:
+    """Whether a full cooldown has passed; times too far apart for a long certainly have one."""
+    return F.coalesce(F.try_subtract("ts_s", since) >= F.col("cooldown_s"), F.col("ts_s") > since)
+
+
+def no_timers(levels: DataFrame, group=("topic", "label")) -> DataFrame:
+    """The empty table of timers that ``next_timers`` starts from."""
+    none = F.lit(None).cast("long")
+    return levels.limit(0).select(*group, none.alias(WARNING), none.alias(CRITICAL), F.lit(None).cast("timestamp").alias("seen"))
+
+
+def next_timers(levels: DataFrame, alerts: DataFrame, timers: DataFrame, group=("topic", "label")) -> DataFrame:
+    """What ``levels`` and the ``alerts`` among them leave running, one row per group.
+
+    ``WARNING`` and ``CRITICAL`` hold the time of the last alert that no NORMAL reading
+    followed; ``seen`` is when the group's latest reading arrived.
+    """
+    stamp = F.struct(_order_key().alias("ok"), F.col("ts_s").alias("ts"))
+    lvl = F.col("level")
+    read = levels.groupBy(*group).agg(F.max(F.when(lvl == NORMAL, _order_key())).alias("n"), F.max("arrival").alias("seen"))
+    fired = alerts.groupBy(*group).agg(*[F.max(F.when(lvl == x, stamp)).alias(f"_{x}") for x in (WARNING, CRITICAL)])
+    parts = read.unionByName(fired, allowMissingColumns=True).unionByName(timers, allowMissingColumns=True)
+    names = ["n", "seen", f"_{WARNING}", f"_{CRITICAL}", WARNING, CRITICAL]
+    rows = parts.groupBy(*group).agg(*[F.max(name).alias(name) for name in names])
+
+    def running(level: str) -> Column:
+        last = F.col(f"_{level}")
+        since = F.when(F.col("n").isNull() | (last["ok"] > F.col("n")), last["ts"])
+        return F.coalesce(since, F.when(F.col("n").isNull(), F.col(level))).alias(level)
+
+    return rows.select(*group, running(WARNING), running(CRITICAL), "seen")
 
 
 def _cooldown_walk():

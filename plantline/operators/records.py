@@ -72,7 +72,7 @@ def classify_records(
     fields=READING_FIELDS,
     keep=("key", "arrival", "headers"),
     keep_raw: bool = False,
-    watermark: str | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Every record of ``topics``, once, with its ``reason`` (null when valid).
 
@@ -81,12 +81,10 @@ def classify_records(
     ``keep_raw`` adds the stored bytes as ``raw_value``.
 
     Verbatim repeats (same topic, partition, offset) are removed right after
-    decoding.  On a stream, pass ``watermark``: the repeats are then removed
-    within a watermark so the state stays bounded.  It runs on the arrival time,
-    which repeats share and which follows the broker's order, so readings with
-    late or absurd event times stay.  Removing repeats here also stops Catalyst
-    from pushing later filters on decoded fields into the decode projections,
-    where inlining would multiply the expression tree.
+    decoding, unless the records come from a source without any (``distinct``
+    false).  Removing repeats here also stops Catalyst from pushing later filters
+    on decoded fields into the decode projections, where inlining would multiply
+    the expression tree.
     """
     topics = list(topics)
     subjects = [f"{t}-value" for t in topics]
@@ -127,9 +125,7 @@ def classify_records(
     for name, (pick, kind) in fields.items():
         out.append(F.when(good, avro.leaf_value(layouts, "_layout", pick, kind)).alias(name))
     df = df.select(*out)
-    if watermark is None:
-        return df.dropDuplicates(IDENTITY)
-    return df.withWatermark("arrival", watermark).dropDuplicates([*IDENTITY, "arrival"])
+    return df.dropDuplicates(IDENTITY) if distinct else df
 
 
 def decoded_readings(messages: DataFrame, registry: Registry, topics=SENSOR_TOPICS) -> DataFrame:

@@ -43,12 +43,12 @@ def joined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four sensor readings of each sample joined on the message key."""
-    return ops.sensor_join(joined_readings(spark, data_dir))
+    return ops.sensor_join(joined_readings(spark, data_dir)).drop("ts_s")
 
 
 def sensor_join_time_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key join keeping only readings within 180 s of the pressure reading."""
-    return ops.sensor_join(joined_readings(spark, data_dir), max_skew_s=180)
+    return ops.sensor_join(joined_readings(spark, data_dir), max_skew_s=180).drop("ts_s")
 
 
 def join_key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def join_key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = df.groupBy("key", "topic").agg(
         F.count(F.lit(1)).alias("n"),
         F.countDistinct("ts_s").alias("distinct_ts"),
-        (F.max("ts_s") - F.min("ts_s")).alias("span_s"),
+        F.try_subtract(F.max("ts_s"), F.min("ts_s")).alias("span_s"),
     )
     return out.where(F.col("n") > 1)
 
@@ -165,13 +165,16 @@ def retrain_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined sample scored with the saved state model."""
-    model = load_state_model(spark, data_dir)
-    return ops.score(model, sensor_join(spark, data_dir))
+    return _scored(spark, data_dir).drop("ts_s")
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.score(load_state_model(spark, data_dir), ops.sensor_join(joined_readings(spark, data_dir)))
 
 
 def augmented_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored sample fanned out into four per-sensor records."""
-    return ops.fan_out(equipment_state(spark, data_dir))
+    return ops.fan_out(_scored(spark, data_dir))
 
 
 def model_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ from plantline.sources.tables import JOINED_SENSORS, read_message_stream
 from plantline.streaming import pipeline
 
 
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid readings, after the decoder has taken what is new."""
+def decoded(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """All valid readings, as a table or a stream, after the decoder has taken what is new."""
     root = stable_dir(spark, "sensor-jobs", data_dir)
     pipeline.start_decoder(read_message_stream(spark, data_dir), inputs.registry(spark, data_dir), root).awaitTermination()
-    return pipeline.readings(spark, root)
+    return pipeline.readings(spark, root, streaming)
 
 
 def published(spark: SparkSession, messages: DataFrame, job: str) -> DataFrame:

@@ -272,8 +272,8 @@ def sensor_outages(spark: SparkSession, data_dir: str, gap_s: int = 3600, bucket
     times = r.select("unit", "topic", "ts_s").distinct()
     times = times.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)).cast("long"))
     times = scans.max_before(times, ["unit", "topic"], "_bucket", ["ts_s"], "ts_s", "_prev")
-    gap = F.col("ts_s") - F.col("_prev")
-    out = times.where(gap > gap_s)
+    gap = F.try_subtract("ts_s", "_prev")  # null when the gap is longer than a long can tell
+    out = times.where(F.col("_prev").isNotNull() & F.coalesce(gap > gap_s, F.lit(True)))
     return out.select("unit", "topic", F.col("_prev").alias("gap_start_s"), F.col("ts_s").alias("gap_end_s"), gap.alias("gap_s"))
 
 

@@ -1,40 +1,26 @@
-"""Broker records re-delivered in arrival order, one file group per time slice.
+"""Rows handed to a stream in the order in which they arrived.
 
-Replaying a topic in the order records arrived (rather than all at once)
-shows what a streaming job does with late and out-of-order data.  Each
-arrival slice (a UTC day by default) is written as its own folder, in slice
-order, so a file stream reading one file per trigger sees the slices as
-successive micro-batches.
+Replaying a topic in slices of its arrival time, rather than all at once, shows what
+a streaming job does with late and out-of-order data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.sources.tables import MESSAGE_SCHEMA
-
-
-def arrival_slices(rows: DataFrame, out_dir: str, slice_s: int = 86400, clock: str = "timestamp") -> list[str]:
-    """Write ``rows`` as one folder per slice of their arrival time ``clock``, oldest first."""
-    number = F.floor(F.unix_seconds(clock) / F.lit(slice_s)).cast("long")
-    rows.withColumn("_slice", number).write.partitionBy("_slice").parquet(f"{out_dir}/unordered")
-    sliced = rows.sparkSession.read.parquet(f"{out_dir}/unordered")
-    slices = [r[0] for r in sliced.select("_slice").distinct().orderBy("_slice").collect()]
-    folders = []
-    for s in slices:
-        folder = f"{out_dir}/ordered/slice={s:012d}"
-        sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1).write.parquet(folder)
-        folders.append(folder)
-    return folders
 
+def feed(rows: DataFrame, folder: str, slice_s: int, clock: str = "arrival") -> Iterator[str]:
+    """Add the rows of each slice to one folder, oldest first, and give the folder after each.
 
-def slice_stream(spark, out_dir: str, schema=MESSAGE_SCHEMA) -> DataFrame:
-    """The written slices as a stream, one file (one slice) per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(f"{out_dir}/ordered")
-    )
+    A slice is many files where it is large, so it is written and read in parallel.
+    Only the numbers of the slices pass through the driver.
+    """
+    number = F.floor(F.unix_seconds(clock) / slice_s).alias("_slice")
+    rows.select("*", number).write.partitionBy("_slice").parquet(f"{folder}/slices")
+    slices = rows.sparkSession.read.parquet(f"{folder}/slices")
+    for (found,) in slices.select("_slice").distinct().orderBy("_slice").collect():
+        slices.where(F.col("_slice") == found).select(*rows.columns).write.mode("append").parquet(f"{folder}/arrived")
+        yield f"{folder}/arrived"

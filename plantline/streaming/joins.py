@@ -1,9 +1,7 @@
-"""The four-way key join and equipment scoring as streams.
+"""The four-way key join and equipment scoring as streams over decoded readings.
 
-Each sensor's readings are one input whose repeats are removed by arrival time;
-the inputs are inner-joined on the message key, late readings included.  Without a
-time bound the join state can never be dropped, so ``max_skew_s`` adds the
-bound that lets Spark evict it; the default keeps the key-only semantics.
+Without a time bound the join state can never be dropped, as any later reading may
+carry an old key.
 """
 
 from __future__ import annotations
@@ -12,16 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from plantline.operators import equipment
-from plantline.sources.registry import Registry
-from plantline.sources.tables import JOINED_SENSORS
-from plantline.streaming.means import decoded_stream
 
 
-def sensor_join_stream(messages: DataFrame, registry: Registry, max_skew_s: int | None = None) -> DataFrame:
-    readings = decoded_stream(messages, registry, JOINED_SENSORS)
-    return equipment.sensor_join(readings, max_skew_s)
-
-
-def scored_stream(messages: DataFrame, registry: Registry, model: PipelineModel) -> DataFrame:
+def scored_stream(readings: DataFrame, model: PipelineModel) -> DataFrame:
     """Augmented records of every joined sample, scored by a loaded model."""
-    return equipment.fan_out(equipment.score(model, sensor_join_stream(messages, registry)))
+    return equipment.fan_out(equipment.score(model, equipment.sensor_join(readings)))

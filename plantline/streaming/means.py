@@ -1,37 +1,19 @@
-"""Decoded readings and sliding means as streams.
+"""Sliding means as a stream over decoded readings.
 
-``decoded_stream`` removes repeats under a watermark on arrival time.  The means
-have a watermark of their own, on event time, so they run as a second query
-over readings that a first one wrote.  Each window is written once, when the
-watermark passes its end; a reading is dropped only if all its windows are
-closed.
+Each window is written once, when the watermark on event time passes its end; a
+reading is dropped only if all its windows are closed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.operators import means, records
-from plantline.sources.registry import Registry
+from plantline.operators import means
+from plantline.operators.equipment import event_time
 from plantline.sources.settings import mean_allow_lists
 
 WATERMARK = "60 seconds"
-# How far apart the broker's partitions may be when they are read.
-ARRIVAL_DELAY = "1 hour"
-
-
-def decoded_stream(messages: DataFrame, registry: Registry, topics) -> DataFrame:
-    """Valid readings of a message stream, each record once."""
-    cls = records.classify_records(
-        messages, registry, topics, records.READING_FIELDS, keep=("key", "arrival"), watermark=ARRIVAL_DELAY
-    )
-    return cls.where(F.col("reason").isNull()).drop("reason")
-
-
-def event_time(ts_s: Column) -> Column:
-    """Epoch seconds as a timestamp; null when no timestamp reaches that far."""
-    return F.timestamp_micros(F.try_multiply(ts_s, F.lit(1_000_000)))
 
 
 def mean_stream(readings: DataFrame, settings: DataFrame, size_s: int = 120, slide_s: int = 60) -> DataFrame:

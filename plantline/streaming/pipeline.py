@@ -5,7 +5,8 @@ and quarantine side by side; the mean, alert and equipment-state queries stream
 from what it wrote.  All files lie under one root folder:
 
 * ``records``: decoded readings (``valid=true``) and the quarantine (``valid=false``);
-* ``messages/<job>``: the messages of a job, one folder per topic;
+* ``messages/<job>``: the messages of a job, one folder per topic, or per batch for alerts;
+* ``alert-job``: the running alert timers;
 * ``checkpoints/<query>``: offsets and state.
 
 The file sink records the files of every finished micro-batch, and its readers
@@ -25,8 +26,9 @@ from plantline.operators import publish, records
 from plantline.sources import settings as cfg
 from plantline.sources.registry import Registry
 from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS
-from plantline.streaming import alerts as alert_stream_ops
-from plantline.streaming.means import ARRIVAL_DELAY, mean_stream
+from plantline.streaming.alerts import start_alerts
+from plantline.streaming.ledger import first_deliveries
+from plantline.streaming.means import mean_stream
 from plantline.streaming.runner import start
 
 RECORD_SCHEMA = (
@@ -46,9 +48,8 @@ def start_decoder(
     fields=records.READING_FIELDS,
 ) -> StreamingQuery:
     """Write every record of ``topics`` once: its fields if valid, else its bytes and the reason."""
-    cls = records.classify_records(
-        messages, registry, topics, fields, keep=("key", "arrival"), keep_raw=True, watermark=ARRIVAL_DELAY
-    )
+    once = first_deliveries(messages.where(F.col("topic").isin(list(topics))))
+    cls = records.classify_records(once, registry, topics, fields, keep=("key", "arrival"), keep_raw=True, distinct=False)
     valid = F.col("reason").isNull()
     rows = cls.withColumn("valid", valid).withColumn("value_bytes", F.when(~valid, F.col("raw_value"))).drop("raw_value")
     return start(
@@ -69,7 +70,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_messages(spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str) -> dict[str, DataFrame]:
-    """The message stream of each job.
+    """The message streams of the mean and equipment-state jobs.
 
     A clock that runs ahead would close the windows of all other sensors, so
     such readings have a query, and a watermark, of their own.  Windows that
@@ -77,13 +78,10 @@ def job_messages(spark: SparkSession, registry: Registry, settings: DataFrame, m
     """
     rows = readings(spark, root, streaming=True)
     ahead = F.col("ts_s") > F.unix_seconds("arrival") + CLOCK_AHEAD_S
-    levels = alert_ops.classify(rows, cfg.alert_rules(settings))
-    fired = alert_ops.alert_record(alert_stream_ops.alert_stream(levels))
     joined = equipment_ops.sensor_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
     return {
         "mean": publish.mean_messages(mean_stream(rows.where(~ahead), settings), registry),
         "mean_ahead": publish.mean_messages(mean_stream(rows.where(ahead), settings), registry),
-        "alert": publish.alert_messages(fired, registry),
         "equipment": publish.augmented_messages(equipment_ops.fan_out(equipment_ops.score(model, joined)), registry),
     }
 
@@ -92,7 +90,13 @@ def start_jobs(
     spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Start every job over the decoded records, which must exist."""
-    return [
+
+    def alert_messages(alerts: DataFrame) -> DataFrame:
+        return publish.alert_messages(alert_ops.alert_record(alerts), registry)
+
+    levels = alert_ops.classify(readings(spark, root, streaming=True), cfg.alert_rules(settings))
+    alerts = start_alerts(levels, f"{root}/alert-job", publish=alert_messages, sink=f"{root}/messages/alert", available_now=available_now)
+    return [alerts] + [
         start(out, f"{root}/messages/{name}", f"{root}/checkpoints/{name}", name, partition_by=["topic"], available_now=available_now)
         for name, out in job_messages(spark, registry, settings, model, root).items()
     ]

@@ -40,20 +40,3 @@ def drain(spark: SparkSession, df: DataFrame, kind: str, partition_by: list[str]
     if q.exception():
         raise q.exception()
     return spark.read.schema(df.schema).parquet(f"{root}/out")
-
-
-def drain_and_stop(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
-    """Run ``df`` with a continuous trigger until all available input is processed, then stop.
-
-    For queries that keep scheduling empty micro-batches (processing-time
-    state timeouts), which an ``availableNow`` trigger would never end.
-    """
-    root = fresh_dir(spark, kind)
-    q = start(df, f"{root}/out", f"{root}/checkpoint", available_now=False)
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    if q.exception():
-        raise q.exception()
-    return spark.read.schema(df.schema).parquet(f"{root}/out")

@@ -1,6 +1,5 @@
-"""Streams equal tables, and a restart from the checkpoint loses and repeats nothing."""
+"""Streams equal tables, however late their records come."""
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,10 +8,8 @@ from brute import decoded
 from helpers import rows_of
 from plantline.plans import alerts, equipment, means, streams
 from plantline.sources.registry import load_registry
-from plantline.sources.tables import MESSAGE_SCHEMA, SENSOR_TOPICS
-from plantline.streaming import joins
-from plantline.streaming import means as mean_streams
-from plantline.streaming.runner import start
+from plantline.sources.tables import MESSAGE_SCHEMA
+from plantline.streaming import pipeline
 
 MEAN_COLS = ["topic", "label", "window_end", "mean", "n"]
 ALERT_COLS = ["topic", "partition", "offset", "label", "ts_s", "value", "level"]
@@ -32,67 +29,34 @@ def test_alert_and_join_streams_equal_tables(spark, small_dir):
     assert rows_of(streams.sensor_join_stream(spark, small_dir), cols) == rows_of(equipment.sensor_join(spark, small_dir), cols)
 
 
-def _split_by_arrival(data_dir, folder):
-    """Write the first half of the messages to arrive and return the rest."""
-    table = pq.read_table(f"{data_dir}/sensor_messages.parquet")
-    order = pa.compute.sort_indices(table, [("timestamp", "ascending")])
-    half = len(order) // 2
-    pq.write_table(table.take(order[:half]), f"{folder}/part-0.parquet")
-    return table.take(order[half:])
-
-
-def test_restart_reads_every_record_once(spark, small_dir, tmp_path):
-    src = tmp_path / "src"
+def test_lagging_partition_loses_and_repeats_nothing(spark, small_dir, tmp_path):
+    """One partition is read weeks after the others, in halves that overlap, and all others come again."""
+    src, root = tmp_path / "src", str(tmp_path / "root")
     src.mkdir()
-    rest = _split_by_arrival(small_dir, src)
-    reg = load_registry(spark, small_dir)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-
-    def run():
+    table = pq.read_table(f"{small_dir}/sensor_messages.parquet")
+    lagging = pa.compute.equal(table["partition"], 0)
+    rest, late = table.filter(pa.compute.invert(lagging)), table.filter(lagging)
+    half = len(late) // 2
+    registry = load_registry(spark, small_dir)
+    for number, part in enumerate((rest, late[: half + 50], late[half - 50 :], rest)):
+        pq.write_table(part, f"{src}/part-{number}.parquet")
         stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(src))
-        start(mean_streams.decoded_stream(stream, reg, SENSOR_TOPICS), sink, ckpt).awaitTermination()
-
-    run()
-    pq.write_table(rest, f"{src}/part-1.parquet")
-    run()
-    want, _ = decoded(small_dir)
+        pipeline.start_decoder(stream, registry, root).awaitTermination()
+    good, bad = decoded(small_dir)
     identity = ["topic", "partition", "offset"]
-    got = spark.read.parquet(sink).select(*identity).toPandas()
-    assert sorted(map(tuple, got.to_numpy())) == sorted(map(tuple, want[identity].to_numpy()))
-
-
-def test_join_stream_restart(spark, small_dir, tmp_path):
-    src = tmp_path / "src"
-    src.mkdir()
-    rest = _split_by_arrival(small_dir, src)
-    reg = load_registry(spark, small_dir)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-
-    def run():
-        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(src))
-        start(joins.sensor_join_stream(stream, reg), sink, ckpt).awaitTermination()
+    assert rows_of(pipeline.readings(spark, root), identity) == rows_of(good, identity)
+    assert rows_of(pipeline.quarantine(spark, root), identity) == rows_of(bad, identity)
 
-    run()
-    pq.write_table(rest, f"{src}/part-1.parquet")
-    run()
-    cols = ["key", "p_offset", "t_offset", "h_offset", "v_offset"]
-    assert rows_of(spark.read.parquet(sink), cols) == rows_of(equipment.sensor_join(spark, small_dir), cols)
 
+def test_equipment_stream_equals_table(spark, small_dir):
+    cols = ["key", "p_offset", "sensor", "label", "timestamp", "measurement", "predicted_state"]
+    got = streams.equipment_state_stream(spark, small_dir)
+    assert rows_of(got, cols) == rows_of(equipment.augmented_records(spark, small_dir), cols)
 
-def test_idle_expiry_rearms(spark, tmp_path):
-    # Made-up readings: one label breaching in three separate micro-batches.
-    from plantline.streaming import cooldown_state
 
-    timers = {"WARNING": None, "CRITICAL": None}
-    frame = pd.DataFrame(
-        {"topic": ["pressure"] * 2, "partition": [0, 0], "offset": [1, 2], "label": ["pump"] * 2,
-         "ts_s": [0, 100], "value": [40.0, 40.0], "level": ["WARNING"] * 2,
-         "arrival": pd.to_datetime([0, 100], unit="s"), "cooldown_s": [600.0] * 2}
-    )
-    assert len(cooldown_state.walk(frame, 600.0, timers)) == 1
-    assert timers["WARNING"] == 0
-    # After expiry the timers are gone, so the next breach alerts again.
-    fresh = {"WARNING": None, "CRITICAL": None}
-    later = frame.assign(offset=[3, 4], ts_s=[200, 300])
-    assert len(cooldown_state.walk(later, 600.0, fresh)) == 1
-    assert len(cooldown_state.walk(later.assign(offset=[5, 6], ts_s=[400, 500]), 600.0, timers)) == 0
+def test_late_means_hold_what_came_in_time(spark, small_dir):
+    """Fed in arrival order, a window has at most the readings of the table, and most have all."""
+    full = {(r.topic, r.label, r.window_end): r.n for r in means.sliding_mean(spark, small_dir).collect()}
+    got = [(r.n, full[r.topic, r.label, r.window_end]) for r in streams.mean_stream_late_data(spark, small_dir).collect()]
+    assert all(0 < n <= whole for n, whole in got)
+    assert len(full) > len(got) > 0.5 * len(full)
