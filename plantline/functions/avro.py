@@ -7,8 +7,8 @@ encoding are built here from the schema JSON as ordinary Spark expressions
 JVM next to the scan, with no Python worker and no Avro module on the cluster.
 
 Supported schemas are records (nested to any depth) of ``long``, ``int``,
-``string``, ``bytes``, ``float``, ``double`` and ``boolean`` fields, which is
-every schema the telemetry topics use.
+``string``, ``bytes``, ``float``, ``double`` and ``boolean`` fields.  Fields and
+records may be optional: a union of one type and null, in either order.
 """
 
 from __future__ import annotations
@@ -26,14 +26,22 @@ OK = 0
 ENDS_EARLY = 1
 BAD_LENGTH = 2
 BAD_VARINT = 3
+BAD_BRANCH = 4
 
 
 @dataclass(frozen=True)
 class Leaf:
-    """One primitive field of a record, addressed by its dotted path."""
+    """One primitive value of a record, addressed by its dotted path.
+
+    A ``union`` stands for the branch number that leads an optional value;
+    ``null_first`` tells which branch is null.  What it makes optional is there
+    only if, for every (slot, branch) in ``needs``, that slot chose that branch.
+    """
 
     path: tuple[str, ...]
     type: str
+    needs: tuple[tuple[int, int], ...] = ()
+    null_first: bool = False
 
 
 def leaves(schema: str | dict) -> list[Leaf]:
@@ -42,20 +50,27 @@ def leaves(schema: str | dict) -> list[Leaf]:
         schema = json.loads(schema)
     out: list[Leaf] = []
 
-    def walk(node, prefix):
+    def walk(node, prefix, needs):
         kind = node["type"] if isinstance(node, dict) else node
+        if isinstance(kind, list):
+            if len(kind) != 2 or kind.count("null") != 1:
+                raise ValueError(f"unsupported Avro union at {'.'.join(prefix)}")
+            null_first = kind[0] == "null"
+            out.append(Leaf(prefix, "union", needs, null_first))
+            walk(kind[int(null_first)], prefix, (*needs, (len(out) - 1, int(null_first))))
+            return
         if isinstance(kind, dict):
-            walk(kind, prefix)
+            walk(kind, prefix, needs)
             return
         if kind == "record":
             for field in node["fields"]:
-                walk(field["type"], prefix + (field["name"],))
+                walk(field["type"], prefix + (field["name"],), needs)
             return
         if kind not in PRIMITIVES:
             raise ValueError(f"unsupported Avro type {kind!r} at {'.'.join(prefix)}")
-        out.append(Leaf(prefix, kind))
+        out.append(Leaf(prefix, kind, needs))
 
-    walk(schema, ())
+    walk(schema, (), ())
     return out
 
 
@@ -143,7 +158,8 @@ def _zigzag(packed: Column, length: Column) -> Column:
     return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(F.lit(1)))
 
 
-_TYPE_CODES = {"long": 0, "int": 1, "string": 2, "bytes": 3, "float": 4, "double": 5, "boolean": 6}
+# Branch numbers are read like longs.
+_TYPE_CODES = {"union": -1, "long": 0, "int": 1, "string": 2, "bytes": 3, "float": 4, "double": 5, "boolean": 6}
 
 
 def decode_columns(
@@ -180,12 +196,14 @@ def decode_columns(
         for lid, lv in layouts.items():
             if k < len(lv):
                 c = F.col(layout) == lid
+                for slot, branch in lv[k].needs:
+                    c = c & (F.col(f"{prefix}_l{slot}") == branch)
                 t = F.lit(_TYPE_CODES[lv[k].type])
                 code = F.when(c, t) if code is None else code.when(c, t)
         names = [f"{prefix}_{x}{k}" for x in ("t", "a", "b", "r", "z", "vl", "vv", "lo", "hi", "ok", "np")]
         tc, a, b, r, z, vl, vv, lo, hi, okc, npc = names
         p = F.col(pos)
-        has_var = bool(kinds & {"long", "int", "string", "bytes"})
+        has_var = bool(kinds & {"union", "long", "int", "string", "bytes"})
         has_str = bool(kinds & {"string", "bytes"})
         has_float = "float" in kinds
         has_double = "double" in kinds
@@ -221,6 +239,8 @@ def decode_columns(
             status = status.when(is_var & F.col(vl).isNull(), F.lit(BAD_VARINT)).when(
                 is_var & (F.col(vl) > avail), F.lit(ENDS_EARLY)
             )
+            if "union" in kinds:
+                status = status.when((F.col(tc) == _TYPE_CODES["union"]) & ~F.col(vv).isin(0, 1), F.lit(BAD_BRANCH))
             if has_str:
                 status = status.when(is_str & (str_len < 0), F.lit(BAD_LENGTH)).when(
                     is_str & (str_len > n - str_start + 1), F.lit(ENDS_EARLY)
@@ -286,7 +306,7 @@ def slot_of(path: tuple[str, ...]):
 
     def pick(lv):
         for i, leaf in enumerate(lv):
-            if leaf.path == path:
+            if leaf.path == path and leaf.type != "union":
                 return i
         return None
 
@@ -297,7 +317,7 @@ def slot_under(prefix: tuple[str, ...], index: int = 0):
     """Leaf picker for the ``index``-th leaf below record ``prefix``."""
 
     def pick(lv):
-        found = [i for i, leaf in enumerate(lv) if leaf.path[: len(prefix)] == prefix and len(leaf.path) > len(prefix)]
+        found = [i for i, leaf in enumerate(lv) if leaf.path[: len(prefix)] == prefix and len(leaf.path) > len(prefix) and leaf.type != "union"]
         return found[index] if index < len(found) else None
 
     return pick
@@ -331,17 +351,28 @@ def _le_hex(bits: Column, nbytes: int) -> Column:
     return F.concat(*[_hex_byte(F.shiftright(bits, 8 * i).bitwiseAND(F.lit(255))) for i in range(nbytes)])
 
 
+def _float_bits(x: Column) -> Column:
+    """IEEE-754 single bits of a double that holds a single exactly."""
+    size = F.abs(x)
+    # Singles next to a power of two differ from it by more than the sum added here.
+    exponent = F.greatest(F.floor(F.log2(size) + 1e-10), F.lit(-126).cast("long"))
+    exponent = F.coalesce(exponent, F.lit(-126).cast("long"))
+    mantissa = (size / F.pow(F.lit(2.0), exponent.cast("double")) * float(1 << 23)).cast("long")
+    bits = F.when(F.isnan(x), 0x7FC00000).when(size == float("inf"), 0x7F800000).otherwise(F.shiftleft(exponent + 126, 23) + mantissa)
+    negative = F.when(x == 0, x.cast("string").startswith("-")).otherwise((x < 0) & ~F.isnan(x))
+    return F.when(x.isNotNull(), bits.cast("long") + F.when(negative, 1 << 31).otherwise(0))
+
+
 def _hex_field(col: Column, kind: str) -> Column:
     if kind in ("long", "int"):
         return varint(col)
     if kind == "boolean":
         return F.when(col, F.lit("01")).otherwise(F.lit("00"))
     if kind == "float":
-        bits = F.call_function("reflect", F.lit("java.lang.Float"), F.lit("floatToRawIntBits"), col.cast("float"))
-        return _le_hex(bits.cast("long"), 4)
+        return _le_hex(_float_bits(col.cast("float").cast("double")), 4)
     if kind == "double":
         bits = F.call_function("reflect", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), col.cast("double"))
-        return _le_hex(bits.cast("long"), 8)
+        return F.when(col.isNotNull(), _le_hex(bits.cast("long"), 8))
     if kind == "string":
         raw = col.cast("string").cast("binary")
         return F.concat(varint(F.octet_length(raw)), F.hex(raw))
@@ -354,14 +385,22 @@ def _hex_field(col: Column, kind: str) -> Column:
 def encode_record(schema: str | dict, values: dict[str, Column]) -> Column:
     """Avro binary body of ``schema`` as a binary column.
 
-    ``values`` maps each leaf's dotted path (``"data.pressure"``) to a column.
+    ``values`` maps each leaf's dotted path (``"data.pressure"``) to a column.  A null
+    makes an optional field null; optional records are always written.
     """
     parts = []
-    for leaf in leaves(schema):
+    found = leaves(schema)
+    optional = {leaf.path for leaf in found if leaf.type == "union"}
+    for leaf in found:
         name = ".".join(leaf.path)
+        if leaf.type == "union":
+            branch = F.lit(int(leaf.null_first))
+            parts.append(varint(F.when(values[name].isNull(), 1 - branch).otherwise(branch) if name in values else branch))
+            continue
         if name not in values:
             raise KeyError(f"no column for field {name}")
-        parts.append(_hex_field(values[name], leaf.type))
+        written = _hex_field(values[name], leaf.type)
+        parts.append(F.coalesce(written, F.lit("")) if leaf.path in optional else written)
     return F.unhex(F.concat(*parts))
 
 

@@ -42,11 +42,11 @@ def _layouts(entries: dict[int, SchemaEntry]) -> tuple[dict[int, list], dict[int
     shapes: dict[tuple, int] = {}
     layout_of: dict[int, int] = {}
     for sid, e in sorted(entries.items()):
-        sig = tuple((leaf.path, leaf.type) for leaf in e.fields)
+        sig = e.fields
         if sig not in shapes:
             shapes[sig] = len(shapes)
         layout_of[sid] = shapes[sig]
-    layouts = {idx: [avro.Leaf(p, t) for p, t in sig] for sig, idx in shapes.items()}
+    layouts = {idx: list(sig) for sig, idx in shapes.items()}
     return layouts, layout_of
 
 

@@ -8,7 +8,8 @@ expressions; nothing of the message data passes through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,11 @@ class SchemaEntry:
     subject: str
     version: int
     schema: str
-    fields: tuple[Leaf, ...] = field(compare=False)
+
+    @cached_property
+    def fields(self) -> tuple[Leaf, ...]:
+        """The schema's values in wire order; fails for types that cannot be read, but only once they are needed."""
+        return tuple(leaves(self.schema))
 
 
 @dataclass
@@ -49,14 +54,12 @@ class Registry:
 def registry_from_rows(rows) -> Registry:
     entries = {}
     for r in rows:
-        entries[int(r["schema_id"])] = SchemaEntry(
-            int(r["schema_id"]), r["subject"], int(r["version"]), r["schema"], tuple(leaves(r["schema"]))
-        )
+        entries[int(r["schema_id"])] = SchemaEntry(int(r["schema_id"]), r["subject"], int(r["version"]), r["schema"])
     return Registry(entries)
 
 
-def load_registry(spark: SparkSession, data_dir: str) -> Registry:
-    df = read_table(spark, data_dir, SCHEMAS).select("schema_id", "subject", "version", "schema")
+def load_registry(spark: SparkSession, data_dir: str, table: str = SCHEMAS) -> Registry:
+    df = read_table(spark, data_dir, table).select("schema_id", "subject", "version", "schema")
     rows = df.limit(MAX_SCHEMAS + 1).collect()
     if len(rows) > MAX_SCHEMAS:
         raise ValueError(f"schema registry has more than {MAX_SCHEMAS} rows")

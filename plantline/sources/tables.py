@@ -23,6 +23,11 @@ JOINED_SENSORS = ("pressure", "temperature", "humidity", "vibration")
 # Reactor gas topics: a feed reading and its product reading share a key.
 REACTOR_TOPICS = ("reactor_feed", "reactor_product")
 
+# Topics whose records hold several measurements, and their tables.
+COMPOSITE_TOPICS = ("gasComposition", "noiseAndVibration")
+COMPOSITE_MESSAGES = "composite_messages"
+COMPOSITE_SCHEMAS = "composite_schemas"
+
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int, "
@@ -43,13 +48,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MESSAGES)
 
 
-def read_message_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_message_stream(spark: SparkSession, data_dir: str, table: str = MESSAGES) -> DataFrame:
     """Raw broker records as a stream over the files of the messages folder.
 
     The file source stands in for the topic reader; it needs a directory, so
     the table file is selected with a glob filter.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{MESSAGES}.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(data_dir)

@@ -27,6 +27,7 @@ from plantline.sources import settings as cfg
 from plantline.sources.registry import Registry
 from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS
 from plantline.streaming.alerts import start_alerts
+from plantline.streaming.joins import live_join
 from plantline.streaming.ledger import first_deliveries
 from plantline.streaming.means import mean_stream
 from plantline.streaming.runner import start
@@ -78,7 +79,7 @@ def job_messages(spark: SparkSession, registry: Registry, settings: DataFrame, m
     """
     rows = readings(spark, root, streaming=True)
     ahead = F.col("ts_s") > F.unix_seconds("arrival") + CLOCK_AHEAD_S
-    joined = equipment_ops.sensor_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
+    joined = live_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
     return {
         "mean": publish.mean_messages(mean_stream(rows.where(~ahead), settings), registry),
         "mean_ahead": publish.mean_messages(mean_stream(rows.where(ahead), settings), registry),

@@ -2,6 +2,7 @@
 
 import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +127,16 @@ def test_round_trip(spark):
     )
     got = sorted((r.ts_s, r.label, r.value) for r in classify_records(enc, _registry(), ["pressure"]).collect())
     assert got == sorted(data)
+
+
+def test_float_bytes_are_exact(spark):
+    rng = np.random.default_rng(6)
+    powers = np.ldexp(np.float32(1), np.arange(-149, 128)).astype(np.float32)
+    near = np.concatenate([powers, np.nextafter(powers, np.float32(0)), np.nextafter(powers, np.float32(np.inf))])
+    values = np.concatenate([near, -near, rng.integers(0, 2**32, 5000, np.uint32).view(np.float32), np.float32([0.0, -0.0, np.inf, -np.inf])])
+    values = values[~np.isnan(values)]
+    schema = '{"type": "record", "name": "One", "fields": [{"name": "x", "type": "float"}]}'
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "i int, x float")
+    got = table.select("i", avro.encode_record(schema, {"x": F.col("x")}).alias("b")).orderBy("i").collect()
+    assert b"".join(r.b for r in got) == values.astype("<f4").tobytes()
+

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from brute import cooldown_fold, decoded, level_of, read
 from helpers import rows_of
+from plantline.operators import equipment as equipment_ops
 from plantline.operators import publish
-from plantline.plans import equipment, jobs
+from plantline.plans import equipment
 from plantline.sources.registry import load_registry
 from plantline.sources.settings import read_settings
 from plantline.sources.tables import MESSAGE_SCHEMA
-from plantline.streaming import pipeline
+from plantline.streaming import joins, pipeline
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -49,7 +50,10 @@ def test_every_record_lands_once(spark, small_dir, restarted):
 def test_samples_are_published_once(spark, small_dir, restarted):
     cols = ["topic", "key", "value"]
     got = spark.read.parquet(f"{restarted}/messages/equipment")
-    assert rows_of(got, cols) == rows_of(jobs.equipment_state_job(spark, small_dir), cols)
+    model = equipment.load_state_model(spark, small_dir)
+    joined = equipment_ops.sensor_join(equipment.joined_readings(spark, small_dir), joins.MAX_SKEW_S)
+    want = publish.augmented_messages(equipment_ops.fan_out(equipment_ops.score(model, joined)), load_registry(spark, small_dir))
+    assert rows_of(got, cols) == rows_of(want, cols)
 
 
 def _halves(data_dir):
