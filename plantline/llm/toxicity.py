@@ -110,26 +110,31 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, seed: int) -> Model:
     rng = np.random.default_rng(seed)
     lots = np.split(order := rng.permutation(len(bags)), range(BATCH, len(order), BATCH))
     mixes = [_mix([bags[i] for i in lot], flat, gram_ends) for lot in lots]
+    # Shares are mostly zero: only one batch at a time has room for all of them.
+    room = np.zeros(max((len(lot) * len(used) for lot, (used, _, _) in zip(lots, mixes)), default=0), np.float32)
     table = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     weight, bias = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen = [np.full(a.shape, 1e-6, np.float32) for a in (table, weight, bias)]
     target = np.eye(2, dtype=np.float32)[toxic.astype(int)]
     for _ in range(EPOCHS):
         for k in rng.permutation(len(lots)):
-            used, mix = mixes[k]
+            used, cells, shares = mixes[k]
+            room[cells] = shares
+            mix = room[: len(lots[k]) * len(used)].reshape(len(lots[k]), -1)
             vectors = mix @ table[used]
             logits = vectors @ weight + bias
             chance = np.exp(logits - logits.max(1, keepdims=True))
             error = (chance / chance.sum(1, keepdims=True) - target[lots[k]]) / len(lots[k])
             steps = (mix.T @ (error @ weight.T), vectors.T @ error, error.sum(0))
+            room[cells] = 0
             for value, total, step, where in ((table, seen[0], steps[0], used), (weight, seen[1], steps[1], ...), (bias, seen[2], steps[2], ...)):
                 total[where] += step**2
                 value[where] -= RATE * step / np.sqrt(total[where])
     return Model(table @ (weight[:, 1] - weight[:, 0]), float(bias[1] - bias[0]))
 
 
-def _mix(bags: list, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Embedding rows that a batch uses, and the share of each in the mean of every text."""
+def _mix(bags: list, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embedding rows that a batch uses, and where in a table of texts by rows which share of a mean stands."""
     words = np.concatenate([w for w, _ in bags])
     docs = np.repeat(np.arange(len(bags)), [len(w) for w, _ in bags])
     share = np.concatenate([n / max(n.sum(), 1) for _, n in bags])
@@ -138,7 +143,8 @@ def _mix(bags: list, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     used, at = np.unique(flat[first + np.arange(sizes.sum())], return_inverse=True)
     cells = np.repeat(docs, sizes) * len(used) + at
     mix = np.bincount(cells, np.repeat(share / sizes, sizes), len(bags) * len(used))
-    return used, mix.reshape(len(bags), -1).astype(np.float32)
+    filled = np.flatnonzero(mix)
+    return used, filled, mix[filled].astype(np.float32)
 
 
 def held_out(doc_id: Column) -> Column:
