@@ -9,14 +9,19 @@ partition over many tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Ship the state function by value: workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPAN_BITS = 15
 RECORDS = "topic string, partition int, offset bigint, key binary, value binary, arrived bigint"
 
