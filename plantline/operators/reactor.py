@@ -1,9 +1,9 @@
 """Reactor gas pairs: a feed reading and the product reading of its batch.
 
 A batch's feed and product readings share a message key; the product is
-sampled 15 to 45 s after the feed.  Pairing is an equi-join on key and label
-with a time condition, so the shuffle is on the key and each key holds one
-batch (or a few, when a reactor's batch counter restarts).
+sampled 15 to 45 s after the feed.  Pairing is an equi-join on key, label and
+a slot of time.  A key usually holds one batch, or a few when a reactor's batch
+counter restarts.
 """
 
 from __future__ import annotations
@@ -14,45 +14,43 @@ from pyspark.sql import functions as F
 GASES = ("n2", "h2", "nh3")
 
 
-def pair_feed_product(readings: DataFrame, max_delay_s: int = 60) -> DataFrame:
-    """Feed/product pairs with equal key and label, product 0..max_delay_s later."""
-    base = readings.where(F.col("key").isNotNull())
-    feed = base.where(F.col("topic") == "reactor_feed").select(
-        F.col("key").alias("f_key"),
-        F.col("label").alias("f_label"),
-        F.col("partition").alias("feed_partition"),
-        F.col("offset").alias("feed_offset"),
-        F.col("ts_s").alias("feed_ts_s"),
-        *[F.col(g).alias(f"feed_{g}") for g in GASES],
-    )
-    prod = base.where(F.col("topic") == "reactor_product").select(
-        F.col("key").alias("q_key"),
-        F.col("label").alias("q_label"),
-        F.col("partition").alias("product_partition"),
-        F.col("offset").alias("product_offset"),
-        F.col("ts_s").alias("product_ts_s"),
-        *[F.col(g).alias(f"product_{g}") for g in GASES],
-    )
-    delay = F.col("product_ts_s") - F.col("feed_ts_s")
-    cond = (
-        (F.col("f_key") == F.col("q_key"))
-        & (F.col("f_label") == F.col("q_label"))
-        & (delay >= 0)
-        & (delay <= max_delay_s)
-    )
-    pairs = feed.join(prod, cond, "inner")
-    return pairs.select(
-        F.col("f_key").alias("key"),
-        F.col("f_label").alias("label"),
-        "feed_partition",
-        "feed_offset",
-        "product_partition",
-        "product_offset",
-        "feed_ts_s",
-        "product_ts_s",
-        *[f"feed_{g}" for g in GASES],
-        *[f"product_{g}" for g in GASES],
+MAX_DELAY_S = 60
+
+
+def feeds(readings: DataFrame) -> DataFrame:
+    """Feed readings with a key, their columns named for a pair."""
+    return _side(readings, "feed")
+
+
+def products(readings: DataFrame) -> DataFrame:
+    """Product readings with a key, their columns named for a pair."""
+    return _side(readings, "product")
+
+
+def _side(readings: DataFrame, side: str) -> DataFrame:
+    rows = readings.where((F.col("topic") == f"reactor_{side}") & F.col("key").isNotNull())
+    return rows.select("key", "label", *[F.col(c).alias(f"{side}_{c}") for c in ("partition", "offset", "ts_s", *GASES)])
+
+
+def join_sides(feed: DataFrame, product: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
+    """Pairs with equal key and label, the product 0..max_delay_s after the feed.
+
+    Readings meet in slots of that length, a feed in its own and the next one,
+    so the readings of one busy key spread over many tasks.
+    """
+    slots = F.expr(f"explode(array(feed_ts_s div {max_delay_s}, feed_ts_s div {max_delay_s} + 1))")
+    met = feed.withColumn("slot", slots).join(
+        product.withColumn("slot", F.expr(f"product_ts_s div {max_delay_s}")), ["key", "label", "slot"]
     )
+    in_time = F.try_subtract("product_ts_s", "feed_ts_s").between(0, max_delay_s)
+    both = [f"{side}_{c}" for c in ("partition", "offset") for side in ("feed", "product")]
+    gases = [f"{side}_{gas}" for side in ("feed", "product") for gas in GASES]
+    return met.where(in_time).select("key", "label", *both, "feed_ts_s", "product_ts_s", *gases)
+
+
+def pair_feed_product(readings: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
+    """All pairs among ``readings``."""
+    return join_sides(feeds(readings), products(readings), max_delay_s)
 
 
 def reaction_efficiency() -> Column:
