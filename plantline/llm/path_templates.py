@@ -4,13 +4,14 @@ Pages that a rule covers are labelled by it and teach the tree; the other pages
 are judged by it.  A page's path becomes a template level by level from the
 root.  Segments that are numbers or long mixed codes are variable and become
 ``*`` at once.  Of the others, a branch keeps its name only if its labels differ
-significantly from those of all branches under the same parent; branches that
-are statistically alike merge into ``*``.
+significantly from those of all branches under the same parent, on its host or
+over all hosts; branches that are statistically alike merge into ``*``.
 
 A template is blocked when its purity, the smoothed share of blocked pages among
-its labelled pages, passes one half.  Smoothing pulls a template towards its
-parent and the root of a host towards the same template over all hosts, so that
-hosts without labels profit from what others taught.
+its labelled pages, passes one half.  Smoothing pulls a template towards the same
+path over all hosts, so that hosts without labels profit from what others taught,
+and a path towards its parent.  Where the branches of a parent differ, the parent
+says nothing about one without labels, which starts from one half.
 
 A null url, or one without ``://``, has an empty host and path and forms its own
 host.  Rows that repeat a page id are judged each on its own.
@@ -31,8 +32,6 @@ RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-# Levels of the tree; deeper segments share their ancestor's template.
-DEPTH = 3
 # Standard errors by which a branch must differ from its siblings to keep its name.
 DIFFERS = 3.0
 # Labelled pages that a parent's purity counts for.
@@ -84,8 +83,8 @@ def judge_pages(pages: DataFrame, url_col: str = "url", rules: list[tuple[str, s
 
 
 def _route(path: Column) -> Column:
-    """The first segments of a path with numbers and codes as ``*``."""
-    segments = F.slice(F.split(F.btrim(path, F.lit("/")), "/"), 1, DEPTH)
+    """The segments of a path with numbers and codes as ``*``."""
+    segments = F.split(F.btrim(path, F.lit("/")), "/")
     return F.transform(segments, lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s))
 
 
@@ -97,45 +96,54 @@ def _templates(ruled: DataFrame) -> DataFrame:
     """
     blocked = F.coalesce((F.col("found.verdict") == "block").cast("long"), F.lit(0))
     counted = ruled.groupBy("host", "route").agg(
-        F.count(F.lit(1)).alias("pages"), F.count("found").alias("labelled"), F.sum(blocked).alias("blocked")
+        F.count(F.lit(1)).alias("pages"), F.count("found").alias("n"), F.sum(blocked).alias("b")
     )
     routes = saved(counted, "url-routes")
 
-    # Every node of the tree is a start of a route; its parent is one segment shorter.
-    levels = F.sequence(F.lit(1), F.size("route"))
-    steps = routes.withColumn("level", F.explode(levels)).withColumn("node", F.slice("route", F.lit(1), F.col("level")))
-    steps = steps.withColumn("above", F.slice("node", F.lit(1), F.col("level") - 1))
-    nodes = steps.where("labelled > 0").groupBy("host", "above", "node").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    siblings = nodes.groupBy("host", "above").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    share = F.col("all_b") / F.col("all_n")
-    differs = F.abs(F.col("b") / F.col("n") - share) > DIFFERS * F.sqrt(share * (1 - share) / F.col("n"))
-    named = nodes.join(siblings, ["host", "above"]).where(differs).select("host", "node", F.lit(True).alias("named"))
-
-    labelled_steps = steps.join(named, ["host", "node"], "left").select(
-        "host", "route", F.struct("level", F.when(F.col("named"), F.element_at("node", -1)).otherwise("*").alias("segment")).alias("step")
+    # Every node of the tree is a start of a route, known by its hash; its parent is one segment shorter.
+    def start(length: Column) -> Column:
+        return F.xxhash64(F.slice("route", F.lit(1), length))
+
+    steps = routes.select("*", F.posexplode("route").alias("level", "segment"))
+    steps = steps.withColumn("above", start(F.col("level"))).withColumn("node", start(F.col("level") + 1))
+    on_host = steps.where("n > 0").groupBy("host", "above", "node").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    anywhere = on_host.groupBy("above", "node").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    differs_here = _differing(on_host, ["host", "above"]).where("differs").select("host", "node", F.lit(True).alias("here"))
+    usual = _differing(anywhere, ["above"]).select("node", F.col("n").alias("all_n"), F.col("b").alias("all_b"), F.col("differs").alias("there"))
+    unlike = usual.where("there").join(anywhere.select("above", "node"), "node").select("above", F.lit(True).alias("unlike")).distinct()
+
+    known = steps.join(differs_here, ["host", "node"], "left").join(usual, "node", "left").join(unlike, "above", "left")
+    name = F.when(F.coalesce("here", F.lit(False)) | F.coalesce("there", F.lit(False)), F.col("segment")).otherwise("*")
+    step = F.struct(
+        "level",
+        name.alias("name"),
+        F.coalesce("all_n", F.lit(0)).alias("n"),
+        F.coalesce("all_b", F.lit(0)).alias("b"),
+        F.coalesce("unlike", F.lit(False)).alias("unlike"),
     )
-    path = F.array_sort(F.collect_list("step"))  # at most DEPTH steps
-    templates = labelled_steps.groupBy("host", "route").agg(F.concat(F.lit("/"), F.array_join(path["segment"], "/")).alias("template"))
-    return _purities(routes.join(templates, ["host", "route"]))
-
-
-def _purities(routes: DataFrame) -> DataFrame:
-    def smoothed(blocked: str, labelled: str, prior: Column) -> Column:
-        return (F.col(blocked) + PRIOR * prior) / (F.col(labelled) + PRIOR)
-
-    everywhere = routes.groupBy("route").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    everywhere = everywhere.select("route", smoothed("b", "n", F.lit(0.5)).alias("usual"))
-    templates = (
-        routes.join(everywhere, "route")
-        .groupBy("host", "template")
-        .agg(
-            F.sum("labelled").alias("n"),
-            F.sum("blocked").alias("b"),
-            (F.sum(F.col("usual") * F.col("pages")) / F.sum("pages")).alias("usual"),
-        )
-    )
-    templates = templates.select("host", "template", smoothed("b", "n", F.col("usual")).alias("purity"))
-    return routes.join(templates, ["host", "template"]).select("host", "route", "template", "purity")
+    walked = known.groupBy("host", "route").agg(F.array_sort(F.collect_list(step)).alias("steps"))  # one for each segment
+    share = F.aggregate("steps", F.lit(0.5), lambda above, s: _smoothed(s["b"], s["n"], F.when(s["unlike"], 0.5).otherwise(above)))
+    template = F.concat(F.lit("/"), F.array_join(F.col("steps")["name"], "/"))
+    routes = routes.join(walked.select("host", "route", template.alias("template"), share.alias("usual")), ["host", "route"])
+
+    prior = F.sum(F.col("usual") * F.col("pages")) / F.sum("pages")
+    purity = routes.groupBy("host", "template").agg(_smoothed(F.sum("b"), F.sum("n"), prior).alias("purity"))
+    return routes.join(purity, ["host", "template"]).select("host", "route", "template", "purity")
+
+
+def _smoothed(blocked: Column, labelled: Column, prior: Column) -> Column:
+    return (blocked + PRIOR * prior) / (labelled + PRIOR)
+
+
+def _differing(nodes: DataFrame, parent: list[str]) -> DataFrame:
+    """Nodes with whether their share of blocked pages differs from that of all nodes of their parent.
+
+    The margin is Bernstein's, which holds for a few pages too.
+    """
+    siblings = nodes.groupBy(*parent).agg((F.sum("b") / F.sum("n")).alias("share"))
+    share, n = F.col("share"), F.col("n")
+    margin = DIFFERS * F.sqrt(share * (1 - share) / n) + DIFFERS**2 / (3 * n)
+    return nodes.join(siblings, parent).withColumn("differs", F.abs(F.col("b") / n - share) > margin)
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
