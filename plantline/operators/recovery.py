@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from decimal import Decimal
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
@@ -20,6 +22,9 @@ from plantline.operators.records import IDENTITY, classify_records
 from plantline.sources.registry import Registry
 from plantline.sources.tables import SENSOR_TOPICS
 
+# Ship the parser by value: workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 READING = ["ts_s", "label", "value"]
 
 

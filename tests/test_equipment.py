@@ -107,6 +107,13 @@ def test_weekly_retraining(spark, mid_dir):
         assert before is None or row.n_train == before.n_train + before.n_test
 
 
+def test_one_example_is_enough_to_fit(spark):
+    schema = "equipment_type string, pressure float, temperature float, humidity float, vibration float, state string"
+    one = spark.createDataFrame([("pump", 1.0, 2.0, 3.0, 4.0, "worn")], schema)
+    others = spark.createDataFrame([("fan", float("nan"), 2.0, 3.0, 4.0, "fault")], schema)
+    assert [r.predicted_state for r in ops.score(ops.fit(one), one.union(others)).collect()] == ["worn", "worn"]
+
+
 def test_the_latest_promotion_serves(spark, tmp_path):
     # Made-up samples: one state only in each half, so the two models disagree.
     row = ("pump", 1.0, 2.0, 3.0, 4.0)
