@@ -3,9 +3,7 @@
 A reading lies in every window ``[end - size, end)`` whose end is a multiple
 of ``slide`` after it; empty windows give no row.  The mean is taken in
 double and published as float, NaN when any value is NaN, with the count of
-readings.  Tables are windowed in whole seconds, so absurd times need no
-timestamp; streams group on ``F.window`` over the event time, so that
-Structured Streaming can close windows by watermark.
+readings.  Windows are in whole seconds, so absurd times need no timestamp.
 """
 
 from __future__ import annotations
@@ -51,15 +49,10 @@ def window_means(
     size_s: int = MEAN_WINDOW_S,
     slide_s: int | None = MEAN_SLIDE_S,
     by: str = "label",
-    time_col: str | None = None,
 ) -> DataFrame:
     """``topic, <by>, window_end, mean float, n int`` per non-empty window."""
     slide = slide_s or size_s
     means = F.avg("value").cast("float").alias("mean"), F.count(F.lit(1)).cast("int").alias("n")
-    if time_col:
-        window = F.window(time_col, f"{size_s} seconds", f"{slide} seconds")
-        agg = readings.groupBy("topic", by, window.alias("w")).agg(*means)
-        return agg.select("topic", by, F.unix_seconds(F.col("w.end")).alias("window_end"), "mean", "n")
     ends = readings.withColumn("window_end", F.explode(window_ends(F.col("ts_s"), size_s, slide)))
     return ends.groupBy("topic", by, "window_end").agg(*means).select("topic", by, "window_end", "mean", "n")
 

@@ -18,7 +18,7 @@ from plantline.sources import arrivals
 from plantline.sources.settings import alert_rules
 from plantline.sources.tables import JOINED_SENSORS
 from plantline.streaming import alerts, joins, means, status
-from plantline.streaming.runner import drain, start
+from plantline.streaming.runner import drain
 
 ARRIVAL_SLICE_S = 3 * 86400
 # 2026-03-16 00:00:00 UTC
@@ -30,9 +30,10 @@ def _levels(spark: SparkSession, data_dir: str, readings: DataFrame) -> DataFram
 
 
 def mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding means as a stream with a one-minute watermark."""
-    readings = jobs.decoded(spark, data_dir, streaming=True)
-    return drain(spark, means.mean_stream(readings, inputs.settings(spark, data_dir)), "mean-stream")
+    """Sliding means as a stream that closes a window a minute after its end."""
+    root = fresh_dir(spark, "mean-stream")
+    means.start_means(jobs.decoded(spark, data_dir, streaming=True), inputs.settings(spark, data_dir), root).awaitTermination()
+    return means.read_means(spark, root)
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +83,12 @@ def idle_state_expiry(spark: SparkSession, data_dir: str, idle: str = "1 day") -
 
 
 def mean_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding means of readings fed in arrival order; those behind the watermark drop."""
+    """Sliding means of readings fed in arrival order; those whose windows have closed drop."""
     readings, root = jobs.decoded(spark, data_dir), fresh_dir(spark, "mean-arrivals")
     for folder in arrivals.feed(readings, root, ARRIVAL_SLICE_S):
         arrived = spark.readStream.schema(readings.schema).parquet(folder)
-        out = means.mean_stream(arrived, inputs.settings(spark, data_dir))
-        start(out, f"{root}/means", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(out.schema).parquet(f"{root}/means")
+        means.start_means(arrived, inputs.settings(spark, data_dir), root).awaitTermination()
+    return means.read_means(spark, root)
 
 
 def unit_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ and quarantine side by side; the mean, alert and equipment-state queries stream
 from what it wrote.  All files lie under one root folder:
 
 * ``records``: decoded readings (``valid=true``) and the quarantine (``valid=false``);
-* ``messages/<job>``: the messages of a job, one folder per topic, or per batch for alerts;
-* ``alert-job``: the running alert timers;
+* ``messages/<job>``: the messages of a job, one folder per batch, or per topic for equipment states;
+* ``alert-job``, ``mean-job``: the running alert timers and the windows still open;
 * ``checkpoints/<query>``: offsets and state.
 
 The file sink records the files of every finished micro-batch, and its readers
@@ -29,14 +29,14 @@ from plantline.sources.tables import JOINED_SENSORS, SENSOR_TOPICS
 from plantline.streaming.alerts import start_alerts
 from plantline.streaming.joins import live_join
 from plantline.streaming.ledger import first_deliveries
-from plantline.streaming.means import mean_stream
+from plantline.streaming.means import start_means
 from plantline.streaming.runner import start
 
 RECORD_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, arrival timestamp, value_bytes binary, "
     "schema_id bigint, reason string, ts_s bigint, label string, value double, valid boolean"
 )
-# Readings stamped further ahead of their arrival are windowed by themselves.
+# Readings stamped further ahead of their arrival close no windows.
 CLOCK_AHEAD_S = 3600
 
 
@@ -70,23 +70,6 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("topic", "partition", "offset", "key", F.col("value_bytes").alias("value"), "schema_id", "reason", "arrival")
 
 
-def job_messages(spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str) -> dict[str, DataFrame]:
-    """The message streams of the mean and equipment-state jobs.
-
-    A clock that runs ahead would close the windows of all other sensors, so
-    such readings have a query, and a watermark, of their own.  Windows that
-    hold readings of both kinds give a message from each query.
-    """
-    rows = readings(spark, root, streaming=True)
-    ahead = F.col("ts_s") > F.unix_seconds("arrival") + CLOCK_AHEAD_S
-    joined = live_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
-    return {
-        "mean": publish.mean_messages(mean_stream(rows.where(~ahead), settings), registry),
-        "mean_ahead": publish.mean_messages(mean_stream(rows.where(ahead), settings), registry),
-        "equipment": publish.augmented_messages(equipment_ops.fan_out(equipment_ops.score(model, joined)), registry),
-    }
-
-
 def start_jobs(
     spark: SparkSession, registry: Registry, settings: DataFrame, model: PipelineModel, root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
@@ -95,11 +78,20 @@ def start_jobs(
     def alert_messages(alerts: DataFrame) -> DataFrame:
         return publish.alert_messages(alert_ops.alert_record(alerts), registry)
 
-    levels = alert_ops.classify(readings(spark, root, streaming=True), cfg.alert_rules(settings))
-    alerts = start_alerts(levels, f"{root}/alert-job", publish=alert_messages, sink=f"{root}/messages/alert", available_now=available_now)
-    return [alerts] + [
-        start(out, f"{root}/messages/{name}", f"{root}/checkpoints/{name}", name, partition_by=["topic"], available_now=available_now)
-        for name, out in job_messages(spark, registry, settings, model, root).items()
+    def mean_messages(closed: DataFrame) -> DataFrame:
+        return publish.mean_messages(closed, registry)
+
+    rows = readings(spark, root, streaming=True)
+    levels = alert_ops.classify(rows, cfg.alert_rules(settings))
+    joined = live_join(rows.where(F.col("topic").isin(list(JOINED_SENSORS))))
+    states = publish.augmented_messages(equipment_ops.fan_out(equipment_ops.score(model, joined)), registry)
+    out = f"{root}/messages"
+    return [
+        start_alerts(levels, f"{root}/alert-job", publish=alert_messages, sink=f"{out}/alert", available_now=available_now),
+        start_means(
+            rows, settings, f"{root}/mean-job", ahead_s=CLOCK_AHEAD_S, publish=mean_messages, sink=f"{out}/mean", available_now=available_now
+        ),
+        start(states, f"{out}/equipment", f"{root}/checkpoints/equipment", "equipment", partition_by=["topic"], available_now=available_now),
     ]
 
 

@@ -74,8 +74,9 @@ def test_windows_are_published_once(spark, small_dir, restarted):
     rows = _halves(small_dir)
     for r in rows.itertuples():
         rule = settings.loc[r.topic]
-        if rule.mean_enabled and r.label in rule.mean_labels and r.ts_s <= int(r.arrival.timestamp()) + pipeline.CLOCK_AHEAD_S:
-            latest[r.run] = max(latest[r.run], r.ts_s)
+        if rule.mean_enabled and r.label in rule.mean_labels:
+            if r.ts_s <= int(r.arrival.timestamp()) + pipeline.CLOCK_AHEAD_S:
+                latest[r.run] = max(latest[r.run], r.ts_s)
             for end in (r.ts_s // 60 * 60 + 60, r.ts_s // 60 * 60 + 120):
                 windows.setdefault((r.topic, r.label, end), ([], []))[r.run].append(r.value)
     means = []
