@@ -81,6 +81,14 @@ def test_model_and_scoring(spark, mid_dir):
     assert aug.groupBy("key", "p_offset", "t_offset", "h_offset", "v_offset").count().where("count != 4").count() == 0
 
 
+def test_correlation_of_equal_values_is_null(spark, monkeypatch):
+    rows = [("steady", 1.5, 20.0), ("steady", 1.5, 20.0), ("half", 1.0, 3.0), ("half", 1.0, 4.0), ("rising", 1.0, 3.0), ("rising", 2.0, 5.0), ("one", 1.0, 1.0)]
+    joined = spark.createDataFrame(rows, "equipment_type string, pressure float, temperature float")
+    monkeypatch.setattr(equipment, "sensor_join", lambda *_: joined)
+    found = {r.equipment_type: (r.n, r.corr) for r in equipment.sensor_correlation(spark, "").collect()}
+    assert found == {"steady": (2, None), "half": (2, None), "rising": (2, pytest.approx(1)), "one": (1, None)}
+
+
 def test_correlation_nulls(spark, odd_dir):
     for r in equipment.sensor_correlation(spark, odd_dir).collect():
         assert r.n >= 1
