@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plantline.functions.workspace import exists
+from plantline.functions.workspace import exists, read_written
 from plantline.operators import alerts as ops
 
 COLUMNS = ["topic", "partition", "offset", "label", "ts_s", "value", "level"]
@@ -34,7 +34,7 @@ def backfill(levels: DataFrame, root: str, group=("topic", "label")) -> None:
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(f"{root}/alerts").drop("batch")
+    return read_written(spark, f"{root}/alerts", ALERTS).drop("batch")
 
 
 def _as_rows(alerts: DataFrame) -> DataFrame:
