@@ -19,8 +19,9 @@ def feed(rows: DataFrame, folder: str, slice_s: int, clock: str = "arrival") ->
     Only the numbers of the slices pass through the driver.
     """
     number = F.floor(F.unix_seconds(clock) / slice_s).alias("_slice")
-    rows.select("*", number).write.partitionBy("_slice").parquet(f"{folder}/slices")
-    slices = rows.sparkSession.read.parquet(f"{folder}/slices")
+    numbered = rows.select("*", number)
+    numbered.write.partitionBy("_slice").parquet(f"{folder}/slices")
+    slices = rows.sparkSession.read.schema(numbered.schema).parquet(f"{folder}/slices")
     for (found,) in slices.select("_slice").distinct().orderBy("_slice").collect():
         slices.where(F.col("_slice") == found).select(*rows.columns).write.mode("append").parquet(f"{folder}/arrived")
         yield f"{folder}/arrived"

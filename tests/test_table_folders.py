@@ -12,6 +12,7 @@ from plantline.plans import streams
 
 QUERIES = [
     streams.alert_stream,
+    streams.alerts_arrival_batches,
 ]
 
 
