@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantline.functions.workspace import read_written
 from plantline.operators import means
 from plantline.sources.settings import mean_allow_lists
 
@@ -93,4 +94,4 @@ def start_means(
 
 def read_means(spark: SparkSession, root: str) -> DataFrame:
     """The means published so far."""
-    return spark.read.schema(MEANS).parquet(f"{root}/means").drop("batch")
+    return read_written(spark, f"{root}/means", MEANS).drop("batch")

@@ -13,6 +13,7 @@ from plantline.plans import streams
 QUERIES = [
     streams.alert_stream,
     streams.alerts_arrival_batches,
+    streams.mean_stream,
 ]
 
 
