@@ -14,6 +14,7 @@ QUERIES = [
     streams.alert_stream,
     streams.alerts_arrival_batches,
     streams.mean_stream,
+    streams.idle_state_expiry,
 ]
 
 
