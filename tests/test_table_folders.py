@@ -15,6 +15,7 @@ QUERIES = [
     streams.alerts_arrival_batches,
     streams.mean_stream,
     streams.idle_state_expiry,
+    streams.mean_stream_late_data,
 ]
 
 
