@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantline.functions.workspace import read_written
 from plantline.operators import reactor, records
 from plantline.operators.curated import event_day
 from plantline.sources.registry import Registry
@@ -66,4 +67,4 @@ def run_available(messages: DataFrame, registry: Registry, root: str) -> None:
 
 def performance(spark: SparkSession, root: str) -> DataFrame:
     """The pairs published so far."""
-    return spark.read.schema(PERFORMANCE_SCHEMA).parquet(f"{root}/performance").dropDuplicates(PAIR)
+    return read_written(spark, f"{root}/performance", PERFORMANCE_SCHEMA).dropDuplicates(PAIR)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import rows_of
-from plantline.plans import streams
+from plantline.plans import reactor, streams
 
 QUERIES = [
     streams.alert_stream,
@@ -16,6 +16,7 @@ QUERIES = [
     streams.mean_stream,
     streams.idle_state_expiry,
     streams.mean_stream_late_data,
+    reactor.reactor_performance_job,
 ]
 
 
