@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantline.functions.workspace import read_written
 from plantline.operators import means, records
 from plantline.operators.alerts import CRITICAL, NORMAL, WARNING
 from plantline.sources.settings import alert_rules
 from plantline.sources.tables import SENSOR_TOPICS
 
 LATER = ["ts_s", "arrival", "topic", "partition", "offset"]
+BOARD = f"unit string, label string, last_ts_s bigint, {', '.join(f'{t} double' for t in SENSOR_TOPICS)}, level string, batch int"
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -59,6 +61,6 @@ def start_board(readings: DataFrame, settings: DataFrame, root: str, available_n
 
 def read_board(spark: SparkSession, root: str) -> DataFrame:
     """The newest board, one line per unit."""
-    boards = spark.read.parquet(f"{root}/board")
+    boards = read_written(spark, f"{root}/board", BOARD)
     newest = boards.agg(F.max("batch")).first()[0]
     return boards.where(F.col("batch") == newest).drop("batch").dropDuplicates(["unit"])

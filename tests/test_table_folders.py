@@ -17,6 +17,7 @@ QUERIES = [
     streams.idle_state_expiry,
     streams.mean_stream_late_data,
     reactor.reactor_performance_job,
+    streams.unit_status,
 ]
 
 
