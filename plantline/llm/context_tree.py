@@ -142,22 +142,31 @@ class Known(Scorer):
         return self.values[np.searchsorted(self.keys, keys)]
 
 
+def _rarer(chance: np.ndarray) -> np.ndarray:
+    """The probability of a one, or below zero that of a zero, whichever is smaller.
+
+    Single precision keeps small numbers exact, but takes a chance close to one for
+    certain, and its opposite then for impossible.
+    """
+    return np.where(chance > 0.5, chance - 1, chance).astype(np.float32)
+
+
 class Tree(Scorer):
-    """Nodes, each with the mixed probability of a one when it is the deepest."""
+    """Nodes, each with the mixed probability, as ``_rarer`` gives it, when it is the deepest."""
 
     def work_out(self, keys: np.ndarray) -> np.ndarray:
         total = np.zeros(len(keys))
         for bit in range(8):
-            chance = np.full(len(keys), 0.5)
+            rarer = np.full(len(keys), 0.5)
             open_ = np.arange(len(keys))
             for depth in range(DEPTH, -1, -1):
                 node = node_keys(keys[open_], depth, bit)
                 at = np.minimum(np.searchsorted(self.keys, node), max(len(self.keys) - 1, 0))
                 hit = self.keys[at] == node if len(self.keys) else np.zeros(len(node), bool)
-                chance[open_[hit]] = self.values[at[hit]]
+                rarer[open_[hit]] = self.values[at[hit]]
                 open_ = open_[~hit]
             one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
+            total += np.log10(np.where(one == (rarer > 0), abs(rarer), 1 - abs(rarer)))
         return total
 
 
@@ -233,7 +242,7 @@ def join_branches(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighte
     estimate, mixed, rest = (ones + 0.5) / (zeros + ones + 1), np.zeros(len(keys)), np.ones(len(keys))
     _descend(keys, estimate, left, above, mixed, rest, 0)
     first = _depths(keys) == SHARED
-    return Crown(keys[first], mixed[first], rest[first], Tree(keys[~first], (mixed + rest * estimate)[~first]))
+    return Crown(keys[first], mixed[first], rest[first], Tree(keys[~first], _rarer(mixed + rest * estimate)[~first]))
 
 
 def grow(keys: np.ndarray, counts: np.ndarray, crown: Crown) -> Tree:
@@ -245,10 +254,10 @@ def grow(keys: np.ndarray, counts: np.ndarray, crown: Crown) -> Tree:
     at = np.searchsorted(crown.keys, found[first])
     mixed[first], rest[first] = crown.mixed[at], crown.rest[at]
     _descend(found, estimate, left, above, mixed, rest, SHARED)
-    values = np.concatenate([mixed + rest * estimate, crown.short.values])
+    values = np.concatenate([_rarer(mixed + rest * estimate), crown.short.values])
     found = np.concatenate([found, crown.short.keys])
     order = np.argsort(found)
-    return Tree(found[order], values[order].astype(np.float32))
+    return Tree(found[order], values[order])
 
 
 def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
@@ -258,4 +267,4 @@ def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
     _, left, above = _climb(keys, zeros, ones, 0)
     estimate, mixed, rest = (ones + 0.5) / (zeros + ones + 1), np.zeros(len(keys)), np.ones(len(keys))
     _descend(keys, estimate, left, above, mixed, rest, 0)
-    return Tree(keys, (mixed + rest * estimate).astype(np.float32))
+    return Tree(keys, _rarer(mixed + rest * estimate))

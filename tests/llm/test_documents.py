@@ -121,6 +121,16 @@ def test_context_tree_is_a_distribution():
     assert tree.log10([b"the cat\n"])[0] > tree.log10([b"tac eht\n"])[0] + 3
 
 
+def test_nothing_is_impossible_in_a_large_corpus():
+    """A comma that a billion texts go on after, and one text ends with."""
+    keys, counts = context_tree.count(context_tree.grams([b"a, b\n"])[0])
+    counts = counts * 10**9
+    crown = context_tree.join_branches(*context_tree.branch_roots(keys, counts))
+    for tree in (context_tree.grow(keys, counts, crown), context_tree.weigh(*context_tree.nodes(keys, counts))):
+        usual, unseen = tree.log10([b"a, b\n", b"a,\n"])
+        assert -0.01 < usual <= 0 and -100 < unseen < -5
+
+
 def test_rare_contexts_stay_in_the_tree(spark, monkeypatch):
     monkeypatch.setattr(byte_lm, "LOT_CHARS", 1 << 20)
     texts = ["the cat sat on the mat " * 8000] * 24 + ["quixotic zebras vex\0\0\0\0\0\0\0 jumpy wolves"] * 2 + ["", None, "quixotic unseen wolves é"]
