@@ -6,7 +6,7 @@
    smallest hashes of a union are a fair sample of it, so two sets that are
    similar enough miss each other with a chance of 0.25 ** KEYS, below one in
    10 ** 12; sets of up to ``KEYS`` elements never do.  A signature tree finds
-   the pairs whose bitmaps and sizes allow a link, and hands on a spanning forest.
+   the pairs whose signatures and sizes allow a link, and hands on a spanning forest.
 3. The components of these possible links are small and hold every real link
    whole.  Each brings its texts together once, and a second traversal compares
    the sets themselves.
@@ -36,7 +36,6 @@ KEYS = 20
 BLOCK = 4096
 
 LINKS = "a long, b long"
-_WIDTH = signature_tree.BITS // 8
 
 
 def _node(elements: np.ndarray) -> int:
@@ -52,13 +51,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
             pa.array([s[:KEYS].view(np.int64) for s in sets], pa.list_(pa.int64())),
-            pa.array([signature_tree.bitmap(s).tobytes() for s in sets], pa.binary()),
+            pa.array([signature_tree.signature(s).tobytes() for s in sets], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "keys", "bits"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "keys", "signature"])
 
 
-def _bit_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, _WIDTH // 8)
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, signature_tree.WIDTH)
 
 
 def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,18 +88,18 @@ def _starts(batch: pa.RecordBatch) -> np.ndarray:
 def _forests(batch: pa.RecordBatch) -> pa.RecordBatch:
     node, size, block = (batch.column(c).to_numpy() for c in ("node", "n_shingles", "block"))
     across = batch.column("low").to_numpy() != batch.column("high").to_numpy()
-    bits, starts = _bit_rows(batch.column("bits")), _starts(batch)
+    signatures, starts = _signatures(batch.column("signature")), _starts(batch)
     ends = np.append(starts[1:], len(node))
     end_of = np.repeat(ends, ends - starts)
     small = np.repeat(ends - starts <= LEAF, ends - starts)
     pairs = []
     for step in range(1, LEAF):  # buckets that fit a leaf, all at once
         i = np.flatnonzero(small & (np.arange(len(node)) + step < end_of))
-        fits = signature_tree.maybe_similar(bits[i], bits[i + step], size[i], size[i + step])
+        fits = signature_tree.maybe_similar(signatures[i], signatures[i + step], size[i], size[i + step])
         pairs.append(np.stack([i[fits], i[fits] + step]))
     for start, end in zip(starts, ends):
         if end - start > LEAF:
-            tree, own = SignatureTree(bits[start:end], size[start:end]), block[start:end]
+            tree, own = SignatureTree(signatures[start:end], size[start:end]), block[start:end]
             apart = (lambda i, j, own=own: own[i] != own[j]) if across[start] else None
             found = tree.connect(Forest(end - start), lambda i, j: True, apart)
             pairs.append(np.array(found, np.int64).reshape(-1, 2).T + start)
@@ -117,7 +116,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     if len(own) < 2:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets, nodes, block = [sets[i] for i in own], rows["node"].to_numpy()[own], rows["block"].to_numpy()[own]
-    tree = SignatureTree(np.stack([signature_tree.bitmap(s) for s in sets]), np.array([len(s) for s in sets]))
+    tree = SignatureTree(np.stack([signature_tree.signature(s) for s in sets]), np.array([len(s) for s in sets]))
     across = rows["low"].iat[0] != rows["high"].iat[0]
     found = tree.connect(
         Forest(len(sets)), lambda i, j: signature_tree.similar(sets[i], sets[j]), (lambda i, j: block[i] != block[j]) if across else None
@@ -132,16 +131,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     documents with equal sets and null for empty ones.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    fields = "doc_id long, n_shingles long, node long, keys array<long>, bits binary"
+    fields = "doc_id long, n_shingles long, node long, keys array<long>, signature binary"
     features = saved(texts.mapInArrow(_features, fields), "shingle-sets")
 
     sets = features.where("node IS NOT NULL")
-    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min_by("keys", "doc_id").alias("keys"), F.min_by("bits", "doc_id").alias("bits"), F.first("n_shingles").alias("n_shingles"))
+    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min_by("keys", "doc_id").alias("keys"), F.min_by("signature", "doc_id").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     nodes = saved(first, "shingle-nodes")
     postings = nodes.select("node", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
     members = in_blocks(postings.join(shared, "key"), ["key"], "node", BLOCK)
-    members = members.join(nodes.select("node", "n_shingles", "bits"), "node")
+    members = members.join(nodes.select("node", "n_shingles", "signature"), "node")
     buckets = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "n_shingles", "node")
     possible = connected_components(buckets.mapInArrow(_possible_links, LINKS))
 

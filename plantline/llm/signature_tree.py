@@ -1,8 +1,13 @@
-"""Sets of word sequences, their bitmaps, and a tree that finds similar ones.
+"""Sets of word sequences, their signatures, and a tree that finds similar ones.
 
 Two sets whose Jaccard similarity is at least 3/4 differ in at most a seventh of
-their summed sizes, and every bit in which their bitmaps differ stands for at
-least one such difference.  A node of the tree holds the combined bitmap and the
+their summed sizes.  A signature holds a bitmap and small counts of the elements
+in each of 512 cells.  Every bit in which two bitmaps differ, and every step
+between the counts of a cell, stands for at least one difference of the sets.
+Bitmaps of a few thousand elements are nearly full and look alike; counts still
+tell sets of up to about 8,000 elements apart.
+
+A node of the tree holds the combined bitmap and the
 range of sizes of the sets below it.  Two nodes are compared at once: if the bits
 they share, and the elements that may hide behind shared bits, cannot make up the
 overlap that their smallest sets need, no pair below them can be similar.
@@ -18,6 +23,10 @@ from plantline.llm.components import Forest
 
 WORDS = 5
 BITS = 2048
+CELLS = 512
+# 64-bit words of a signature: the bitmap, then 4 bits for each cell.
+_MAP = BITS // 64
+WIDTH = _MAP + CELLS // 16
 LEAF = 16
 # Words hashed at once; longer texts are taken in overlapping runs.
 _RUN = 1 << 15
@@ -63,11 +72,13 @@ def _run_hashes(words: list[bytes]) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def bitmap(elements: np.ndarray) -> np.ndarray:
-    """One bit per element, as 64-bit words."""
+def signature(elements: np.ndarray) -> np.ndarray:
+    """The bitmap of a set and its counts per cell modulo 16, as 64-bit words."""
     bits = np.zeros(BITS, np.uint8)
     bits[elements & np.uint64(BITS - 1)] = 1
-    return np.packbits(bits).view(np.uint64)
+    cells = (elements >> np.uint64(20) & np.uint64(CELLS - 1)).astype(np.int64)
+    counts = (np.bincount(cells, minlength=CELLS) & 15).astype(np.uint8)
+    return np.concatenate([np.packbits(bits), counts[::2] | counts[1::2] << 4]).view(np.uint64)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -80,17 +91,28 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= 75 * (len(both) - shared)
 
 
-def maybe_similar(bits_a: np.ndarray, bits_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """False where bitmaps or sizes rule a similarity of 3/4 out."""
+def maybe_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """False where signatures or sizes rule a similarity of 3/4 out."""
     fits = 4 * np.minimum(size_a, size_b) >= 3 * np.maximum(size_a, size_b)
-    return fits & (7 * np.bitwise_count(bits_a ^ bits_b).sum(-1, dtype=np.int64) <= size_a + size_b)
+    fits &= 7 * np.bitwise_count(a[:, :_MAP] ^ b[:, :_MAP]).sum(-1, dtype=np.int64) <= size_a + size_b
+    left = np.flatnonzero(fits)
+    fits[left] = 7 * _steps(a[left, _MAP:], b[left, _MAP:]) <= (size_a + size_b)[left]
+    return fits
+
+
+def _steps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least number of elements that explains the difference of packed counts."""
+    a, b = a.view(np.uint8), b.view(np.uint8)
+    low, high = (a - b) & 15, ((a >> 4) - (b >> 4)) & 15
+    return (np.minimum(low, 16 - low) + np.minimum(high, 16 - high)).sum(1, dtype=np.int64)
 
 
 class SignatureTree:
     """Nodes over sets that are given in an order which puts similar ones together."""
 
-    def __init__(self, bits: np.ndarray, sizes: np.ndarray):
-        self.bits, self.sizes = bits, sizes
+    def __init__(self, signatures: np.ndarray, sizes: np.ndarray):
+        self.signatures, self.sizes = signatures, sizes
+        bits = signatures[:, :_MAP]
         hidden = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
         level = (bits, sizes, sizes, hidden)
         self.levels = []
@@ -137,7 +159,7 @@ class SignatureTree:
                 continue
             i, j = np.nonzero(apart)
             i, j = left[i], right[j]
-            fits = (i < j) & maybe_similar(self.bits[i], self.bits[j], self.sizes[i], self.sizes[j])
+            fits = (i < j) & maybe_similar(self.signatures[i], self.signatures[j], self.sizes[i], self.sizes[j])
             if allowed is not None:
                 fits &= allowed(i, j)
             for x, y in zip(i[fits].tolist(), j[fits].tolist()):

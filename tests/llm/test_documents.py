@@ -66,6 +66,18 @@ def test_shingles_of_long_texts():
     assert len(signature_tree.shingles(" ".join(words))) == len(runs)
 
 
+def test_signatures_tell_long_texts_apart():
+    """Bitmaps of thousands of sequences are nearly full; a changed copy still passes, another text does not."""
+    rng = np.random.default_rng(5)
+    first, other = (rng.integers(0, 1 << 64, 6000, np.uint64) for _ in range(2))
+    copy = np.concatenate([first[:5200], other[:700]])  # 5,200 of 6,700 are shared
+    rows = [signature_tree.signature(elements)[None] for elements in (first, copy, other)]
+    sizes = [np.array([len(elements)]) for elements in (first, copy, other)]
+    assert signature_tree.similar(np.sort(first), np.sort(copy))
+    assert signature_tree.maybe_similar(rows[0], rows[1], sizes[0], sizes[1]).all()
+    assert not signature_tree.maybe_similar(rows[0], rows[2], sizes[0], sizes[2]).any()
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
