@@ -24,6 +24,8 @@ _PIECE_START = re.compile(r" (?=\S)")
 # Estimated bytes that one Python worker may spend on remembered parts.
 MEMORY = 320 << 20
 _ENTRY = 190
+# Parts that the tokenizer gets at once: what it returns takes many times the memory of the ids in it.
+_AT_ONCE = 1 << 14
 
 _encoders: dict[str, PartEncoder] = {}
 
@@ -68,9 +70,11 @@ class PartEncoder:
 
     def _learn(self, known: dict[str, bytes], parts: set[str], before: str) -> None:
         new = list(parts.difference(known))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast([before + p for p in new], add_special_tokens=False)):
-            known[part] = ids = array("I", found.ids).tobytes()
-            self.room -= _ENTRY + 2 * len(part) + len(ids)
+        for start in range(0, len(new), _AT_ONCE):
+            some = new[start : start + _AT_ONCE]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast([before + p for p in some], add_special_tokens=False)):
+                known[part] = ids = array("I", found.ids).tobytes()
+                self.room -= _ENTRY + 2 * len(part) + len(ids)
 
 
 def ship_model(spark: SparkSession, path: str) -> Broadcast:
