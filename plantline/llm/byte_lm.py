@@ -175,6 +175,13 @@ def _answer(tree: DataFrame, lots: DataFrame) -> DataFrame:
     return rows.mapInArrow(answer, "lot long, asked binary, found binary")
 
 
+def _known(answers: pa.Table) -> context_tree.Known:
+    """The answered grams in order; the unsorted copies are let go before any text is scored."""
+    keys = np.frombuffer(b"".join(answers["asked"].to_pylist()), np.uint64)
+    order = np.argsort(keys)
+    return context_tree.Known(keys[order], np.frombuffer(b"".join(answers["found"].to_pylist()), np.float32)[order])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[bytes] = Counter()
 
@@ -207,9 +214,7 @@ def score_texts(docs: DataFrame, tree: DataFrame, vocabulary: DataFrame, id_col:
 
     def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
         known = shipped.value
-        keys = np.frombuffer(b"".join(answers["asked"].to_pylist()), np.uint64)
-        order = np.argsort(keys)
-        model = context_tree.Known(keys[order], np.frombuffer(b"".join(answers["found"].to_pylist()), np.float32)[order])
+        model = _known(answers)
         rows = pa.ipc.open_stream(lot["texts"][0].as_py()).read_all()
         texts, ids = rows["text"].to_pylist(), rows["doc_id"]
         scores = [model.log10([t + END for t in part]) for part in encoding.in_lots(texts, list(map(len, texts)), SCORED_CHARS)]
