@@ -1,9 +1,10 @@
 """Idempotent merges of arriving batches into curated parquet tables.
 
-Tables are partitioned by topic and event day.  A merge reads only the
-partitions that the batch touches, combines them with the batch and replaces
-exactly those (dynamic partition overwrite).  What is kept does not depend on
-the order of the batches, so merging one a second time changes nothing.
+Tables are partitioned by topic and event day, those of readings also by the
+merge that added them.  A merge reads only the days that the batch touches,
+combines what changes with the batch and replaces exactly those partitions
+(dynamic partition overwrite).  What is kept does not depend on the order of the
+batches, so merging one a second time changes nothing.
 """
 
 from __future__ import annotations
@@ -51,17 +52,38 @@ def merge_by(spark: SparkSession, batch: DataFrame, table: str, identity: list[s
     """Upsert readings: of those equal in ``identity``, the smallest ``(partition, offset)`` stays.
 
     ``identity`` holds the topic and, directly or by the record's bytes, the event time.
+
+    New readings become a further part of their day.  Of the parts that are there, only
+    those with a copy of one of the batch's readings are written again, so a few late
+    readings do not cost a rewrite of their day.
     """
-    keys = ["topic", "day"]
+    keys = ["topic", "day", "part"]
     batch = batch.withColumn("day", event_day(F.col("ts_s")))
-    rows = batch
-    current = existing(spark, table)
-    if current is not None:
-        rows = rows.unionByName(current.join(batch.select(*keys).distinct(), keys, "left_semi"))
     rest = [c for c in batch.columns if c not in (*identity, "day")]
+    current = existing(spark, table)
+    if current is None:
+        rows = batch.withColumn("part", F.lit(0))
+    else:
+        (last,) = current.agg(F.max("part")).first()
+        met = current.join(parts_with_copies(current, batch, identity), keys, "left_semi")
+        rows = batch.withColumn("part", F.lit(last + 1)).unionByName(met)
     first = F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("first")
-    merged = rows.groupBy("day", *identity).agg(first).select("day", *identity, *[f"first.{c}" for c in rest])
-    replace_partitions(merged, table, keys)
+    # A reading stays in the part that has it, so no part that is replaced ends up without rows.
+    merged = rows.groupBy("day", *identity).agg(first, F.min("part").alias("part"))
+    replace_partitions(merged.select("day", "part", *identity, *[f"first.{c}" for c in rest]), table, keys)
+
+
+def parts_with_copies(current: DataFrame, batch: DataFrame, identity: list[str]) -> DataFrame:
+    """The parts of a table that may hold copies of a batch's readings, told by a hash of their identity.
+
+    Days and parts are few, whatever the number of readings, so they are broadcast.
+    """
+    days = ["topic", "day"]
+    copy = F.xxhash64("day", *identity).alias("copy")
+    stored = current.join(F.broadcast(batch.select(*days).distinct()), days, "left_semi")
+    late = batch.join(F.broadcast(current.select(*days).distinct()), days, "left_semi")
+    found = stored.select(*days, "part", copy).join(late.select(copy), "copy", "left_semi")
+    return F.broadcast(found.select(*days, "part").distinct())
 
 
 def merge_window_means(spark: SparkSession, batch: DataFrame, batch_id: int, sums: str, table: str) -> None:

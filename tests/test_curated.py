@@ -30,6 +30,23 @@ def test_copies_collapse_in_any_order(spark, tmp_path):
         assert rows_of(got, ["topic", "partition", "offset"]) == [("humidity", 0, 1), ("pressure", 0, 10), ("pressure", 0, 3), ("pressure", 0, 9)]
 
 
+def test_late_readings_leave_their_day_alone(spark, tmp_path):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+
+    # Made-up readings of one day: the second batch is late, the third brings an earlier copy of its reading.
+    first = [("pressure", 0, i, b"P:%d" % i, "pump", 1_772_400_000 + i, 1.0, b"%d" % i) for i in range(50)]
+    late = [("pressure", 1, 9, b"P:x", "pump", 1_772_400_099, 2.0, b"x")]
+    copy = [("pressure", 1, 4, b"P:x", "pump", 1_772_400_099, 2.0, b"x")]
+    seen = {}
+    for rows in (first, late, copy):
+        curated.merge_by(spark, spark.createDataFrame(rows, READING), str(tmp_path / "table"), ["topic", "key", "raw_value"])
+        kept, seen = seen, files()
+        assert not kept or set(kept.items()) & set(seen.items())
+    got = rows_of(spark.read.parquet(str(tmp_path / "table")), ["partition", "offset"])
+    assert got == sorted([*((0, i) for i in range(50)), (1, 4)], key=repr)
+
+
 def test_means_follow_late_readings(spark, tmp_path):
     batches = [spark.createDataFrame(rows, READING) for rows in (MONDAY, TUESDAY)]
     want = window_means(batches[0].union(batches[1]))
