@@ -36,9 +36,11 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS) -> bytes:
         rule = _rule_of(chosen, symbols, bits)
         at = np.flatnonzero(rule >= 0)
         at = at[_every_other(at)]
-        used, number = np.unique(rule[at], return_inverse=True)
-        first = len(lengths)
-        symbols[at] = first + number
+        replaced = rule[at]
+        used = np.flatnonzero(np.bincount(replaced, minlength=len(chosen)))
+        symbol = np.zeros(len(chosen), kind)
+        symbol[used] = np.arange(len(lengths), len(lengths) + len(used))
+        symbols[at] = symbol[replaced]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]
@@ -94,14 +96,15 @@ def _rule_of(chosen: np.ndarray, symbols: np.ndarray, bits: int) -> np.ndarray:
     sides = []
     for side in (chosen >> bits, chosen & ((1 << bits) - 1)):
         # Symbols that no chosen pair has on this side share number 0.
-        number = np.zeros(top, np.int32)
+        number = np.zeros(top, np.intp)
         distinct = np.unique(side)
         number[distinct] = np.arange(1, len(distinct) + 1)
         sides.append((number, number[side], len(distinct) + 1))
     (left, chosen_left, _), (right, chosen_right, width) = sides
-    table = np.full((int(chosen_left.max()) + 1) * width, -1, np.int32)
+    table = np.full((int(chosen_left.max()) + 1) * width, -1, np.int16)
     table[chosen_left * width + chosen_right] = np.arange(len(chosen))
-    return table[(left * width)[symbols[:-1]] + right[symbols[1:]]]
+    at = symbols.astype(np.intp)
+    return table.take((left * width).take(at[:-1]) + right.take(at[1:]))
 
 
 def _every_other(at: np.ndarray) -> np.ndarray:
