@@ -27,7 +27,7 @@ _PIECE_START = re.compile(r" (?=\S)")
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-@\[-`{-\x7f]*)")
 
 # Estimated bytes that one Python worker may spend on remembered parts.
-MEMORY = 320 << 20
+MEMORY = 192 << 20
 _ENTRY = 190
 # Parts that the tokenizer gets at once: what it returns takes many times the memory of the ids in it.
 _AT_ONCE = 1 << 14

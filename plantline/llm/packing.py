@@ -33,7 +33,7 @@ CAPACITY = 4096
 END_ID = 2
 # Share of a sequence that a class may leave empty before a piece is cut instead.
 SLACK = 0.01
-LOT_CHARS = 4 << 20
+LOT_CHARS = 2 << 20
 # Bytes of ids that are handed on at once.
 BATCH_BYTES = 2 << 20
 

@@ -32,7 +32,7 @@ END_ID = 2
 # Ids that a block holds, unless a single document has more.
 BLOCK_IDS = 1 << 20
 # Characters encoded at once.
-LOT_CHARS = 4 << 20
+LOT_CHARS = 2 << 20
 
 BLOCKS = "shard int, block int, first_id long, doc_ids array<long>, lengths array<long>, ids binary"
 DOCUMENTS = "doc_id long, shard int, shard_start long, n_tokens long, ids_crc32 long"
